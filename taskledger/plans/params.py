@@ -14,3 +14,7 @@ REPLICAS = ["replica-a", "replica-b", "replica-c"]
 TASK_FOLDER = "/srv/scheduler/tasks/"
 # Open runs older than this are reported as hung.
 HUNG_AFTER_HOURS = 6
+# Instants and ranges of the version-history audits.
+HISTORY_AS_OF = "2024-02-04 12:00:00"
+HISTORY_RANGE = ("2024-02-03 00:00:00", "2024-02-05 00:00:00")
+CHANGES_BETWEEN = ("2024-02-02 00:00:00", "2024-02-06 00:00:00")
