@@ -159,7 +159,7 @@ def rotate_execution_log(log: DataFrame, now, months_to_keep: int = 3) -> DataFr
     table partitioned by month it prunes whole partitions at planning time.
     """
     months = kept_months(now, months_to_keep)
-    return log.where(F.col("month_of_year").isin(months)) if months else log.limit(0)
+    return log.where(F.col("month_of_year").isin(months) if months else F.lit(False))
 
 
 def _step_seconds() -> Column:

@@ -27,7 +27,7 @@ def _conformed(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.conform_tasks(parse_task_documents(listing))
 
 
-def _folder_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+def folder_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Conformed folder tasks with a uid, one per uid: the file whose path sorts last."""
     return changes.last_per_key(_conformed(spark, base_dir), "path")
 
@@ -95,7 +95,7 @@ def validate_task_profiles_overwrite(spark: SparkSession, base_dir: str) -> Data
 
 def _diff(spark: SparkSession, base_dir: str, case_sensitive: bool = False) -> DataFrame:
     dest = quality.conform_table_tasks(read_table(spark, base_dir, "tasks"))
-    return changes.diff_tasks(_folder_updates(spark, base_dir), dest, case_sensitive=case_sensitive)
+    return changes.diff_tasks(folder_updates(spark, base_dir), dest, case_sensitive=case_sensitive)
 
 
 def diff_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def dry_run_sync_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The task table with the folder's tasks inserted or replacing their stored rows."""
-    return changes.upsert_tasks(read_table(spark, base_dir, "tasks"), _folder_updates(spark, base_dir),
+    return changes.upsert_tasks(read_table(spark, base_dir, "tasks"), folder_updates(spark, base_dir),
                                 now=params.SNAPSHOT_AT)
 
 

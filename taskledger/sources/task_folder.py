@@ -105,9 +105,13 @@ def render_task_document(uid: Column | None = None) -> Column:
 
 
 def _write_partition(folder: str, dry_run: bool):
+    root = os.path.realpath(folder)
+
     def write(rows):
         for row in rows:
-            path = os.path.join(folder, row["file_name"])
+            path = os.path.realpath(os.path.join(root, row["file_name"]))
+            if os.path.dirname(path) != root:
+                raise ValueError(f"refusing to touch a file outside {root}: {path}")
             if row["op"] == "remove":
                 if not dry_run and os.path.exists(path):
                     os.remove(path)
@@ -120,31 +124,66 @@ def _write_partition(folder: str, dry_run: bool):
 
 
 def write_task_documents(tasks: DataFrame, folder: str, removes: DataFrame | None = None,
-                         dry_run: bool = False) -> None:
+                         dry_run: bool = False, remove_files: DataFrame | None = None) -> None:
     """Write ``<uid>.task.json`` for every task row; delete the files of ``removes``.
 
     ``tasks`` holds the 11 task columns; the file name is the lower-cased uid
-    and only GUID-shaped uids ever name a file.  Files not named by a written
-    or removed uid stay untouched.  Each file is written to a temporary name
-    and renamed, so a retried task leaves a whole document.  ``folder`` must
-    be on storage every executor mounts.  A dry run writes nothing.
+    and only GUID-shaped uids ever name a file.  ``removes`` names files by
+    ``task_uid``; ``remove_files`` by ``path``, which must lie directly in
+    ``folder``.  Files not named by a written or removed uid stay untouched.
+    Each file is written to a temporary name and renamed, so a retried task
+    leaves a whole document.  ``folder`` must be on storage every executor
+    mounts.  A dry run writes nothing.
     """
     target = local_path(folder)
     if not dry_run:
         os.makedirs(target, exist_ok=True)
     uid = F.lower(F.trim(F.col("task_uid")))
-    written = (tasks.where(is_guid(F.col("task_uid")))
-               .select(F.concat(uid, F.lit(TASK_SUFFIX)).alias("file_name"), F.lit("write").alias("op"),
-                       render_task_document(uid).alias("document")))
-    ops = written
+    ops = (tasks.where(is_guid(F.col("task_uid")))
+           .select(F.concat(uid, F.lit(TASK_SUFFIX)).alias("file_name"), F.lit("write").alias("op"),
+                   render_task_document(uid).alias("document")))
+    no_doc = F.lit(None).cast("string").alias("document")
     if removes is not None:
         gone = (removes.where(is_guid(F.col("task_uid")))
                 .select(F.concat(F.lower(F.trim("task_uid")), F.lit(TASK_SUFFIX)).alias("file_name"),
-                        F.lit("remove").alias("op"), F.lit(None).cast("string").alias("document")))
+                        F.lit("remove").alias("op"), no_doc))
+        ops = ops.unionByName(gone)
+    if remove_files is not None:
+        gone = remove_files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+                                   F.lit("remove").alias("op"), no_doc)
         ops = ops.unionByName(gone)
     ops.foreachPartition(_write_partition(target, dry_run))
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy every file below ``source`` to ``target``, keeping relative paths.
+
+    The files are read and written by the executors, so the copy is
+    parallel.  Spark's file source skips empty files and names starting with
+    ``_`` or ``.``, so those are not copied.
+    """
+    src = local_path(source).rstrip("/") + "/"
+    dst = local_path(target)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+             .select(F.regexp_replace("path", "^file:(//)?", "").alias("path"), "content"))
+
+    def write(rows):
+        for row in rows:
+            rel = row["path"][len(src):] if row["path"].startswith(src) else os.path.basename(row["path"])
+            dest = os.path.join(dst, rel)
+            os.makedirs(os.path.dirname(dest), exist_ok=True)
+            with open(dest, "wb") as fh:
+                fh.write(row["content"])
+
+    os.makedirs(dst, exist_ok=True)
+    files.foreachPartition(write)
+
+
+def file_names(listing: DataFrame) -> DataFrame:
+    """The listing with ``path`` reduced to the file name."""
+    return listing.withColumn("path", F.regexp_extract("path", r"([^/]+)$", 1))
+
+
 def write_raw_documents(docs: DataFrame, folder: str, strip_prefix: str) -> None:
     """Lay out a ``(path, content)`` listing as files below ``folder``.
 
