@@ -42,18 +42,29 @@ def latest_task_changes(changes: DataFrame) -> DataFrame:
     return latest.select(F.col("task_key").alias("task_uid"), *[F.col(f"c.{c}").alias(c) for c in cols])
 
 
-def apply_change_feed(tasks: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply each task's last change to the snapshot.
+def merge_latest_changes(latest: DataFrame, changes: DataFrame) -> DataFrame:
+    """Fold a batch of changes into a table of latest changes per key.
+
+    ``latest`` has the shape of ``latest_task_changes``.  The result is the
+    latest change per key over both, so folding batch after batch equals
+    ``latest_task_changes`` over the whole feed; a replayed change (same
+    ``seq``) or a change older than the stored one leaves a key as it was.
+    The work grows with the number of keys, not the length of the feed.
+    """
+    return latest_task_changes(latest.unionByName(changes.select(*latest.columns)))
+
+
+def apply_latest_changes(tasks: DataFrame, latest: DataFrame) -> DataFrame:
+    """Apply each key's last change (as from ``latest_task_changes``) to the snapshot.
 
     An upsert replaces the row (stamped with its ``change_ts``); a delete
     keeps the old row marked deleted and stamped; a delete of an unknown key
     gives nothing.  Untouched rows stay as stored.  Values are not validated.
     Keys are uids trimmed and lower-cased.
     """
-    latest = latest_task_changes(changes).alias("c")
     current = tasks.select(ci_key("task_uid").alias("task_uid"),
                            *[c for c in TASK_COLUMNS if c != "task_uid"], "sys_start_time").alias("t")
-    joined = current.join(latest, F.col("t.task_uid") == F.col("c.task_uid"), "full_outer")
+    joined = current.join(latest.alias("c"), F.col("t.task_uid") == F.col("c.task_uid"), "full_outer")
     is_upsert = F.lower(F.trim(F.col("c.op"))) == "upsert"
     is_delete = F.lower(F.trim(F.col("c.op"))) == "delete"
     has_old = F.col("t.task_uid").isNotNull()
@@ -72,6 +83,11 @@ def apply_change_feed(tasks: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.where(is_upsert | has_old).select(*out)
 
 
+def apply_change_feed(tasks: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply each task's last change in the feed to the snapshot (see ``apply_latest_changes``)."""
+    return apply_latest_changes(tasks, latest_task_changes(changes))
+
+
 def delete_keys(changes: DataFrame) -> DataFrame:
     """Distinct keys named by the feed's deletes."""
     return (changes.where(F.lower(F.trim("op")) == "delete")
