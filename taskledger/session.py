@@ -57,11 +57,42 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder below the shared root, for one run."""
-    root = local_path(shared_root(spark))
-    path = os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=False)
-    return path
+    """A fresh, uniquely named folder below the shared root, for one run.
+
+    The folder is created through the Hadoop file system of the root's
+    scheme, so the root may be on HDFS or an object store.  A ``file:``
+    root is returned as a plain path.
+    """
+    root = shared_root(spark).rstrip("/")
+    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    if not make_dirs(spark, path):
+        raise RuntimeError(f"could not create {path}")
+    return local_path(path) if path.startswith("file:") else path
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def make_dirs(spark: SparkSession, path: str) -> bool:
+    """Create ``path`` and its parents on whatever file system its scheme names."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.mkdirs(hadoop_path))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly in folder ``path``; empty when it does not exist."""
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(str(status.getPath().getName()) for status in fs.listStatus(hadoop_path))
 
 
 def local_path(path: str) -> str:
