@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taskledger.functions import boundary_seconds, ci_key, guid_or_null, is_guid
+from taskledger.functions import boundary_seconds, ci_key, epoch_micros, guid_or_null, is_guid
 from taskledger.functions.json import STRICT_JSON
 from taskledger.operators.joins import bounded_broadcast
 
@@ -204,3 +204,50 @@ def operator_coverage(tasks: DataFrame, operators: DataFrame) -> DataFrame:
     return (used.join(registered, F.lower(F.rtrim(used["notify_operator"])) == registered["op_key"], "left")
             .select("notify_operator", "task_count",
                     F.col("op_key").isNotNull().alias("is_registered")))
+
+
+def concurrent_runs(executions: DataFrame) -> DataFrame:
+    """Per minute with a start or end: runs open at its first instant, the peak within it, starts and ends.
+
+    A run is open over ``[start, end)``; a run with no end stays open.  This
+    is a sweep over +1 / -1 events, done as prefix sums at three levels so no
+    window holds more than a bounded partition: events are first summed per
+    timestamp (a minute holds at most 60,000 distinct millisecond times,
+    whatever the number of runs), minutes are summed within their day (1,440
+    at most), and only the one-row-per-day table takes a window over all
+    days.  A long-open run costs two events, not one row per minute.
+    """
+    minute_of = F.floor(epoch_micros(F.col("ts")) / F.lit(60_000_000)).cast("long")
+    events = (executions.select(F.col("start_date_time").alias("ts"), F.lit(1).alias("d"))
+              .unionByName(executions.where(F.col("end_date_time").isNotNull())
+                           .select(F.col("end_date_time").alias("ts"), F.lit(-1).alias("d"))))
+    per_ts = (events.groupBy("ts")
+              .agg(F.sum("d").alias("d"), F.count_if(F.col("d") > 0).alias("starts"),
+                   F.count_if(F.col("d") < 0).alias("ends"))
+              .withColumn("minute_id", minute_of))
+    per_minute = (per_ts.groupBy("minute_id")
+                  .agg(F.sum("d").alias("net"), F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+                  .withColumn("day_id", F.floor(F.col("minute_id") / F.lit(1440)).cast("long")))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = (per_minute.groupBy("day_id").agg(F.sum("net").alias("day_net"))
+            .withColumn("day_carry", F.coalesce(F.sum("day_net").over(before.orderBy("day_id")), F.lit(0)))
+            .select("day_id", "day_carry"))
+    minutes = (per_minute.join(days, "day_id")
+               .withColumn("carry", F.col("day_carry") + F.coalesce(
+                   F.sum("net").over(before.partitionBy("day_id").orderBy("minute_id")), F.lit(0)))
+               .select("minute_id", "carry", "starts", "ends"))
+    upto = Window.partitionBy("minute_id").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    levels = (per_ts.select("minute_id", "ts", "d").join(minutes.select("minute_id", "carry"), "minute_id")
+              .withColumn("level", F.col("carry") + F.sum("d").over(upto))
+              .withColumn("at_start", F.col("ts") == F.timestamp_add(
+                  "MINUTE", F.col("minute_id"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))))
+    peaks = levels.groupBy("minute_id").agg(
+        F.max("level").alias("peak"),
+        F.max(F.when(F.col("at_start"), F.col("level"))).alias("level_at_start"))
+    open_at_start = F.coalesce(F.col("level_at_start"), F.col("carry"))
+    return (minutes.join(peaks, "minute_id").select(
+        F.timestamp_add("MINUTE", F.col("minute_id"),
+                        F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("minute"),
+        open_at_start.cast("long").alias("open_at_start"),
+        F.greatest(F.col("peak"), open_at_start).cast("long").alias("peak_open"),
+        F.col("starts").cast("long").alias("starts"), F.col("ends").cast("long").alias("ends")))

@@ -168,3 +168,22 @@ left join (select distinct lower(rtrim(name)) as name from operators) o
 where not t.is_deleted
 group by t.notify_operator
 """
+
+
+def concurrent_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per minute of the log with a start or end: runs open at its start and at its peak."""
+    return monitor.concurrent_runs(read_table(spark, base_dir, "executions"))
+
+
+CONCURRENT_RUNS_SQL = """
+with e as (select start_date_time as ts, 1 as d, 1 as s, 0 as f from executions
+           union all select end_date_time, -1, 0, 1 from executions where end_date_time is not null),
+t as (select ts, sum(d) as d, sum(s) as s, sum(f) as f from e group by ts),
+l as (select ts, date_trunc('minute', ts) as m, d, s, f,
+             sum(d) over (order by ts rows between unbounded preceding and current row) as lvl from t),
+g as (select m, arg_min(case when ts = m then lvl else lvl - d end, ts) as open_at_start,
+             max(lvl) as peak, sum(s) as starts, sum(f) as ends from l group by m)
+select m as minute, open_at_start::bigint as open_at_start, greatest(peak, open_at_start)::bigint as peak_open,
+       starts::bigint as starts, ends::bigint as ends
+from g
+"""

@@ -107,3 +107,28 @@ def test_run_stats_and_hung_runs(spark):
     assert [(r["execution_id"], r["open_seconds"]) for r in hung] == [(3, 36000)]
     pct = monitor.run_duration_percentiles(log_df(spark, rows)).where(f"task_uid = '{UID_A}'").first()
     assert (pct["finished_runs"], pct["p50_seconds"], pct["p95_seconds"]) == (2, 10.0, 20.0)
+
+
+def test_concurrent_runs_match_brute_force(spark):
+    base = dt.datetime(2024, 1, 30, 23, 58, 0)
+
+    def t(seconds, ms=0):
+        return base + dt.timedelta(seconds=seconds, milliseconds=ms)
+
+    # Runs across a day boundary, one left open, one of zero length, ends and starts at the same instant.
+    spans = [(t(0), t(90)), (t(30), t(60)), (t(60), t(61)), (t(60), None), (t(100), t(100)),
+             (t(120), t(200)), (t(125, 500), t(126)), (t(3 * 86400), t(3 * 86400 + 5))]
+    rows = [(i, UID_A, s, e, False, None, s.month) for i, (s, e) in enumerate(spans)]
+    got = {r["minute"]: (r["open_at_start"], r["peak_open"], r["starts"], r["ends"])
+           for r in monitor.concurrent_runs(log_df(spark, rows)).collect()}
+
+    def level(at):
+        return sum(1 for s, e in spans if s <= at and (e is None or at < e))
+
+    events = sorted({s for s, _ in spans} | {e for _, e in spans if e is not None})
+    expected = {}
+    for minute in sorted({x.replace(second=0, microsecond=0) for x in events}):
+        inside = [x for x in events if minute <= x < minute + dt.timedelta(minutes=1)]
+        expected[minute] = (level(minute), max([level(minute)] + [level(x) for x in inside]),
+                            sum(1 for s, _ in spans if s in inside), sum(1 for _, e in spans if e in inside))
+    assert got == expected
