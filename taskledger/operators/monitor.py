@@ -251,3 +251,23 @@ def concurrent_runs(executions: DataFrame) -> DataFrame:
         open_at_start.cast("long").alias("open_at_start"),
         F.greatest(F.col("peak"), open_at_start).cast("long").alias("peak_open"),
         F.col("starts").cast("long").alias("starts"), F.col("ends").cast("long").alias("ends")))
+
+
+def error_summary(executions: DataFrame) -> DataFrame:
+    """Per task and error number: failures, first and last start, and the latest message.
+
+    The number is the leading ``<number> - `` of the result message; a
+    failure whose message has none, or no message, counts under a null
+    number.  One aggregation with map-side partial results; only the latest
+    message of each group is kept, never the group's messages.
+    """
+    number = F.regexp_extract(F.col("result_message"), r"^\s*(-?\d+) - ", 1)
+    failed = executions.where(F.col("is_error")).select(
+        ci_key("task_uid").alias("task_uid"),
+        F.when(number != "", number).try_cast("int").alias("error_number"),
+        "execution_id", "start_date_time", "result_message")
+    return (failed.groupBy("task_uid", "error_number")
+            .agg(F.count(F.lit(1)).alias("failures"),
+                 F.min("start_date_time").alias("first_seen"),
+                 F.max("start_date_time").alias("last_seen"),
+                 F.max_by("result_message", "execution_id").alias("last_message")))

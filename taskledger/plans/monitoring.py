@@ -187,3 +187,17 @@ select m as minute, open_at_start::bigint as open_at_start, greatest(peak, open_
        starts::bigint as starts, ends::bigint as ends
 from g
 """
+
+
+def error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per task and error number of the logged failures: count, first and last time, latest message."""
+    return monitor.error_summary(read_table(spark, base_dir, "executions"))
+
+
+ERROR_SUMMARY_SQL = r"""
+select lower(trim(task_uid)) as task_uid,
+       try_cast(nullif(regexp_extract(result_message, '^\s*(-?\d+) - ', 1), '') as int) as error_number,
+       count(*) as failures, min(start_date_time) as first_seen, max(start_date_time) as last_seen,
+       arg_max_null(result_message, execution_id) as last_message
+from executions where is_error group by 1, 2
+"""

@@ -132,3 +132,18 @@ def test_concurrent_runs_match_brute_force(spark):
         expected[minute] = (level(minute), max([level(minute)] + [level(x) for x in inside]),
                             sum(1 for s, _ in spans if s in inside), sum(1 for _, e in spans if e in inside))
     assert got == expected
+
+
+def test_error_summary_groups_by_leading_number(spark):
+    t = NOW - dt.timedelta(days=2)
+    rows = [(1, UID_A, t, t, True, "1205 - deadlock victim", 1),
+            (2, UID_A.upper(), t + dt.timedelta(hours=1), t, True, " 1205 - deadlock again", 1),
+            (3, UID_A, t, t, True, "timeout without a number", 1),
+            (4, UID_A, t, t, True, None, 1),
+            (5, UID_A, t, t, False, None, 1),
+            (6, UID_B, t, t, True, "-2 - connection lost", 1)]
+    got = {(r["task_uid"], r["error_number"]): (r["failures"], r["last_seen"], r["last_message"])
+           for r in monitor.error_summary(log_df(spark, rows)).collect()}
+    assert got == {(UID_A, 1205): (2, t + dt.timedelta(hours=1), " 1205 - deadlock again"),
+                   (UID_A, None): (2, t, None),
+                   (UID_B, -2): (1, t, "-2 - connection lost")}
