@@ -171,25 +171,48 @@ def _step_seconds() -> Column:
                   .when(freq == "second", interval)))
 
 
+# Slots generated by one row before the shuffle, and slots per partition after it.
+SLOTS_PER_CHUNK = 50_000
+SLOTS_PER_PARTITION = 1_000_000
+
+
 def expand_schedules(tasks: DataFrame, from_date, to_date, enabled_only: bool = False) -> DataFrame:
     """Calendar ``(task_uid, scheduled_at)`` of live tasks over an inclusive date range.
 
     Every schedule is daily and active from the start time to 23:59:59, so
-    slots restart each day and never carry past midnight.  Days are exploded
-    first and the task-days are spread over the cluster before slots are
-    generated, since a one-second task yields 86,400 slots a day.
+    slots restart each day and never carry past midnight.  The output is far
+    larger than the input (a one-second task yields 86,400 slots a day), so
+    the work is laid out before any slot exists: each task-day is cut into
+    chunks of at most ``SLOTS_PER_CHUNK`` slots, the total slot count is
+    computed from the chunks (one number reaches the driver), and the chunks
+    are spread over enough partitions for ``SLOTS_PER_PARTITION`` slots each.
+    An explicit partition count keeps adaptive execution from coalescing the
+    shuffle by its small pre-explode size, and the chunks keep one hot task
+    from filling a partition.
     """
     live = tasks.where(~F.col("is_deleted"))
     if enabled_only:
         live = live.where(F.col("is_enabled"))
     plans = (live.select("task_uid", _step_seconds().alias("step"),
                          seconds_of_day("start_time").alias("first"))
-             .where(F.col("step").isNotNull() & F.col("first").isNotNull()))
+             .where(F.col("step").isNotNull() & F.col("first").isNotNull())
+             .withColumn("n", F.floor((F.lit(86399) - F.col("first")) / F.col("step")).cast("long") + 1))
     days = plans.select("*", F.explode(F.sequence(F.lit(str(from_date)).cast("date"),
                                                   F.lit(str(to_date)).cast("date"))).alias("day"))
-    days = days.repartition("task_uid", "day")
-    slots = days.select("task_uid", "day",
-                        F.explode(F.sequence(F.col("first"), F.lit(86399), F.col("step"))).alias("sec"))
+    chunk_count = F.ceil(F.col("n") / F.lit(SLOTS_PER_CHUNK)).cast("long")
+    chunks = days.select("task_uid", "step", "first", "n", "day",
+                         F.explode(F.sequence(F.lit(0).cast("long"), chunk_count - 1)).alias("chunk"))
+    chunks = chunks.select(
+        "task_uid", "step", "day", "chunk",
+        (F.col("first") + F.col("chunk") * F.lit(SLOTS_PER_CHUNK) * F.col("step")).alias("lo"),
+        F.least(F.col("n") - F.col("chunk") * F.lit(SLOTS_PER_CHUNK), F.lit(SLOTS_PER_CHUNK)).alias("size"))
+    total = chunks.agg(F.sum("size")).first()[0] or 0
+    spark = tasks.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, -(-int(total) // SLOTS_PER_PARTITION), 1)
+    spread = chunks.repartition(parts, "task_uid", "day", "chunk")
+    last = F.col("lo") + (F.col("size") - 1) * F.col("step")
+    slots = spread.select("task_uid", "day",
+                          F.explode(F.sequence(F.col("lo"), last.cast("int"), F.col("step"))).alias("sec"))
     return slots.select("task_uid",
                         F.timestamp_add("SECOND", F.col("sec"),
                                         F.col("day").cast("timestamp_ntz")).alias("scheduled_at"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from taskledger.operators import runs
 
@@ -103,3 +104,15 @@ def test_trigger_gating(spark):
                                      "trigger_id long, task_uid string, triggered_at timestamp_ntz, is_writable boolean")
     got = {r["trigger_id"]: r["status"] for r in runs.eligible_runs(triggers, tasks).collect()}
     assert got == {1: "eligible", 2: "skipped", 3: "skipped", 4: "unknown_task", 5: "missing_uid", 6: "missing_uid"}
+
+
+def test_schedules_split_into_chunks_lose_and_repeat_no_slot(spark):
+    tasks = tasks_df(spark, [task_row(UID_A, frequency="Second", frequency_interval=1),
+                             task_row(UID_B, frequency="Second", frequency_interval=7, start_time="00:00:05")])
+    slots = runs.expand_schedules(tasks, "2024-02-01", "2024-02-01")
+    got = {r["task_uid"]: (r["n"], r["d"], r["lo"], r["hi"]) for r in slots.groupBy("task_uid").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("scheduled_at").alias("d"),
+        F.min("scheduled_at").alias("lo"), F.max("scheduled_at").alias("hi")).collect()}
+    n_b = (86399 - 5) // 7 + 1
+    assert got[UID_A] == (86400, 86400, D, at(86399))
+    assert got[UID_B] == (n_b, n_b, at(5), at(5 + (n_b - 1) * 7))
