@@ -22,12 +22,28 @@ def json_map(c) -> Column:
     return F.from_json(_col(c), "map<string,string>", STRICT_JSON)
 
 
-def property_value(doc_map, name: str) -> Column:
-    """Value of property ``name`` matched ignoring case; the last matching key wins."""
-    entries = F.filter(F.map_entries(doc_map), lambda e: F.lower(e["key"]) == F.lit(name.lower()))
-    return F.try_element_at(entries, F.lit(-1))["value"]
+def lower_keys(doc_map) -> Column:
+    """The map's keys lower-cased, in text order: the index for case-blind lookups.
+
+    Compute it once per document (one lambda pass) and look properties up
+    with ``property_value`` and ``has_property``, which use only built-in
+    array functions.
+    """
+    return F.transform(F.map_keys(_col(doc_map)), lambda k: F.lower(k))
+
+
+def property_value(doc_map, keys, name: str) -> Column:
+    """Value of property ``name`` matched ignoring case; the last matching key wins.
+
+    ``keys`` is ``lower_keys(doc_map)``.  The last match is the first one in
+    the reversed key list.
+    """
+    keys = _col(keys)
+    from_end = F.array_position(F.reverse(keys), F.lit(name.lower()))
+    index = (F.size(keys) - from_end + 1).cast("int")
+    return F.when(from_end > 0, F.element_at(F.map_values(_col(doc_map)), index))
 
 
-def has_property(doc_map, name: str) -> Column:
-    """True when some key matches ``name`` ignoring case."""
-    return F.exists(F.map_keys(doc_map), lambda k: F.lower(k) == F.lit(name.lower()))
+def has_property(keys, name: str) -> Column:
+    """True when some key matches ``name`` ignoring case; ``keys`` is ``lower_keys(doc_map)``."""
+    return F.array_contains(_col(keys), F.lit(name.lower()))

@@ -20,7 +20,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskledger.functions import has_property, is_guid, json_map, property_value, strip_bom
+from taskledger.functions import has_property, is_guid, json_map, lower_keys, property_value, strip_bom
 from taskledger.schema import DOCUMENT_PROPERTIES, TASK_COLUMNS, TASK_TYPES, WRITTEN_PROPERTIES
 from taskledger.session import local_path
 
@@ -62,16 +62,16 @@ def parse_task_documents(docs: DataFrame) -> DataFrame:
     are empty, not JSON or not a JSON object give no row.
     """
     parsed = docs.select("path", json_map(strip_bom(F.col("content"))).alias("doc"))
-    parsed = parsed.where(F.col("doc").isNotNull())
+    parsed = parsed.where(F.col("doc").isNotNull()).withColumn("_keys", lower_keys("doc"))
     cols = []
     for c in TASK_COLUMNS:
-        value = property_value(F.col("doc"), DOCUMENT_PROPERTIES[c])
+        value = property_value("doc", "_keys", DOCUMENT_PROPERTIES[c])
         t = TASK_TYPES[c]
         if t.simpleString() != "string":
             value = value.try_cast(t)
         cols.append(value.alias(c))
     present = F.array_compact(F.array(*[
-        F.when(has_property(F.col("doc"), p), F.lit(p.lower())) for p in DOCUMENT_PROPERTIES.values()]))
+        F.when(has_property("_keys", p), F.lit(p.lower())) for p in DOCUMENT_PROPERTIES.values()]))
     return parsed.select("path", *cols, present.alias("present"))
 
 
