@@ -122,15 +122,17 @@ def sync_folder_into_table(spark: SparkSession, folder_tasks: DataFrame, tasks:
                            dry_run: bool = False) -> SyncResult:
     """Mirror conformed folder tasks (one per uid) into a task table.
 
-    The diff is materialised to ``target``'s staging before anything is
-    written, since the next table derives from the table being read.  The
-    next snapshot goes to ``target/tasks`` (a new location); a dry run
-    writes nothing and returns the outcome as planned.
+    The diff is written to ``target/diff`` first, so the folder is parsed and
+    compared once and the outcome and the next table both derive from that
+    one result.  The next snapshot goes to ``target/tasks`` (a new location);
+    a dry run writes nothing and returns the outcome as planned.
     """
     diff = changes.diff_tasks(folder_tasks, quality.conform_table_tasks(tasks))
-    outcome, next_table = sync.folder_to_table(diff, tasks, now)
     if dry_run:
+        outcome, _ = sync.folder_to_table(diff, tasks, now)
         return SyncResult(outcome, changes.change_counts(diff), outcome.where(~F.col("applied")), None)
+    diff.write.mode("errorifexists").parquet(f"{target}/diff")
+    outcome, next_table = sync.folder_to_table(spark.read.parquet(f"{target}/diff"), tasks, now)
     outcome.write.mode("errorifexists").parquet(f"{target}/outcome")
     next_table.write.mode("errorifexists").parquet(f"{target}/tasks")
     outcome = spark.read.parquet(f"{target}/outcome")
