@@ -10,10 +10,16 @@ from taskledger.operators import runs
 TRIGGER_SCHEMA = "trigger_id long, task_uid string, triggered_at timestamp_ntz, is_writable boolean"
 
 
-def read_trigger_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Trigger records arriving as parquet files in ``folder``, oldest files first."""
-    return (spark.readStream.schema(TRIGGER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def read_trigger_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Trigger records arriving as parquet files in ``folder``, oldest files first.
+
+    Each micro-batch takes every file that arrived since the last one, or at
+    most ``files_per_batch`` files when that is given.
+    """
+    reader = spark.readStream.schema(TRIGGER_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.parquet(folder)
 
 
 def start_trigger_gate(triggers: DataFrame, tasks: DataFrame, sink: str, checkpoint: str,
