@@ -193,7 +193,7 @@ def next_job_catalog(jobs: DataFrame, actions: DataFrame, tasks: DataFrame, data
 def orphan_jobs(instance_jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     """This instance's jobs whose task is missing from the task table (hard-deleted)."""
     keys = tasks.select(ci_key("task_uid").alias("task_uid"))
-    return instance_jobs.join(keys, "task_uid", "left_anti")
+    return instance_jobs.join(keys, "task_uid", "left_anti").select(*instance_jobs.columns)
 
 
 def duplicate_task_jobs(instance_jobs: DataFrame) -> DataFrame:
