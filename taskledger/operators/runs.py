@@ -218,18 +218,8 @@ def expand_schedules(tasks: DataFrame, from_date, to_date, enabled_only: bool =
                                         F.col("day").cast("timestamp_ntz")).alias("scheduled_at"))
 
 
-def missed_runs(tasks: DataFrame, run_events: DataFrame, from_date, to_date,
-                tolerance_seconds: int = 60) -> DataFrame:
-    """Scheduled slots of enabled tasks with no start event within ``tolerance_seconds``.
-
-    A slot at ``s`` is met by a start at ``e`` with ``s <= e < s + tolerance``.
-    This range join is an equi-join on ``(task, bucket)`` with buckets of
-    ``tolerance`` seconds: a slot's matches lie in its own bucket or the next,
-    so each distinct start is offered to two buckets and the slot keeps its
-    one, then a residual time condition decides.  The hot task of a probe is
-    spread across its many buckets.
-    """
-    tol = int(tolerance_seconds)
+def _slots_and_starts(tasks: DataFrame, run_events: DataFrame, from_date, to_date, tol: int):
+    """Enabled slots and distinct starts keyed for the bucketed range join, and its condition."""
     slots = (expand_schedules(tasks, from_date, to_date, enabled_only=True)
              .select("task_uid", "scheduled_at", ci_key("task_uid").alias("task_key")))
     slot_sec = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
@@ -244,4 +234,49 @@ def missed_runs(tasks: DataFrame, run_events: DataFrame, from_date, to_date,
     cond = ((slots["task_key"] == offered["task_key"]) & (slots["bucket"] == offered["bucket"])
             & (offered["event_ts"] >= slots["scheduled_at"])
             & (offered["event_ts"] < F.timestamp_add("SECOND", F.lit(tol), slots["scheduled_at"])))
+    return slots, offered, cond
+
+
+def missed_runs(tasks: DataFrame, run_events: DataFrame, from_date, to_date,
+                tolerance_seconds: int = 60) -> DataFrame:
+    """Scheduled slots of enabled tasks with no start event within ``tolerance_seconds``.
+
+    A slot at ``s`` is met by a start at ``e`` with ``s <= e < s + tolerance``.
+    This range join is an equi-join on ``(task, bucket)`` with buckets of
+    ``tolerance`` seconds: a slot's matches lie in its own bucket or the next,
+    so each distinct start is offered to two buckets and the slot keeps its
+    one, then a residual time condition decides.  The hot task of a probe is
+    spread across its many buckets.
+    """
+    slots, offered, cond = _slots_and_starts(tasks, run_events, from_date, to_date, int(tolerance_seconds))
     return slots.join(offered, cond, "left_anti").select("task_uid", "scheduled_at")
+
+
+def run_start_delays(tasks: DataFrame, run_events: DataFrame, from_date, to_date,
+                     tolerance_seconds: int = 60, accuracy: int = 10_000) -> DataFrame:
+    """Per enabled task: its slots, the slots met by a start, and how late the first such start came.
+
+    Slots are met as in ``missed_runs``.  A met slot's delay is the time from
+    the slot to its earliest matching start, in seconds.  Returns
+    ``(task_uid, slots, met_slots, p50_delay_seconds, p95_delay_seconds,
+    max_delay_seconds)``; a task with no met slot has null delays.  One left
+    join gives every slot its first matching start (null when missed), found
+    by grouping on the join keys themselves so a shuffled join's partitioning
+    is reused; slots are generated once.  The percentiles are bounded
+    sketches merged across partitions.
+    """
+    tol = int(tolerance_seconds)
+    slots, offered, cond = _slots_and_starts(tasks, run_events, from_date, to_date, tol)
+    firsts = (slots.join(offered, cond, "left")
+              .groupBy(slots["task_key"], slots["bucket"], slots["task_uid"], slots["scheduled_at"])
+              .agg(F.min(offered["event_ts"]).alias("first_start")))
+    delay = F.timestamp_diff("MICROSECOND", F.col("scheduled_at"), F.col("first_start")) / F.lit(1e6)
+    per_task = (firsts.groupBy("task_uid")
+                .agg(F.count(F.lit(1)).alias("slots"),
+                     F.count("first_start").alias("met_slots"),
+                     F.percentile_approx(delay, [0.5, 0.95], accuracy).alias("p"),
+                     F.max(delay).alias("max_delay_seconds")))
+    return per_task.select("task_uid", "slots", "met_slots",
+                           F.col("p")[0].cast("double").alias("p50_delay_seconds"),
+                           F.col("p")[1].cast("double").alias("p95_delay_seconds"),
+                           F.col("max_delay_seconds").cast("double").alias("max_delay_seconds"))

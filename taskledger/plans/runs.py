@@ -161,3 +161,9 @@ where not exists (
   select 1 from st where st.k = lower(trim(s.task_uid))
     and st.event_ts >= s.scheduled_at and st.event_ts < s.scheduled_at + interval 60 second)
 """
+
+
+def run_start_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per enabled task over the event week: slots, slots met by a start, and the start delays."""
+    return runs.run_start_delays(read_table(spark, base_dir, "tasks"), read_table(spark, base_dir, "run_events"),
+                                 *EVENT_WEEK)

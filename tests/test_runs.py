@@ -116,3 +116,23 @@ def test_schedules_split_into_chunks_lose_and_repeat_no_slot(spark):
     n_b = (86399 - 5) // 7 + 1
     assert got[UID_A] == (86400, 86400, D, at(86399))
     assert got[UID_B] == (n_b, n_b, at(5), at(5 + (n_b - 1) * 7))
+
+
+def test_start_delays_match_brute_force(spark):
+    tasks = tasks_df(spark, [task_row(UID_A, frequency="Minute", frequency_interval=30),
+                             task_row(UID_B, frequency="Hour", frequency_interval=12),
+                             task_row(UID_C, frequency="Hour", frequency_interval=6, is_enabled=False)])
+    # Starts on time, 2.5 s late, 59 s late, 60 s late (a miss), a repeated start and one in upper case.
+    starts_a = [0, 1800 + 2.5, 3600 + 59, 5400 + 60, 7200 + 10, 7200 + 10, 9000 + 30]
+    rows = [(i, UID_A.upper() if i == 6 else UID_A, "start", at(s), None, None, at(s))
+            for i, s in enumerate(starts_a)]
+    got = {r["task_uid"]: tuple(r)[1:] for r in
+           runs.run_start_delays(tasks, spark.createDataFrame(rows, EVENT_SCHEMA), "2024-02-01", "2024-02-01")
+           .collect()}
+    slots = range(0, 86400, 1800)
+    delays = sorted(min(e - s for e in starts_a if s <= e < s + 60) for s in slots
+                    if any(s <= e < s + 60 for e in starts_a))
+    assert delays == [0, 2.5, 10, 30, 59]
+    assert got[UID_A] == (48, 5, 10.0, 59.0, 59.0)
+    assert got[UID_B] == (2, 0, None, None, None)
+    assert UID_C not in got
