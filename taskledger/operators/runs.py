@@ -218,6 +218,22 @@ def expand_schedules(tasks: DataFrame, from_date, to_date, enabled_only: bool =
                                         F.col("day").cast("timestamp_ntz")).alias("scheduled_at"))
 
 
+def schedule_slot_counts(tasks: DataFrame, from_date, to_date, enabled_only: bool = False) -> DataFrame:
+    """``(task_uid, slots)``: how many rows ``expand_schedules`` gives each task, computed without listing them.
+
+    A daily schedule from ``first`` with step ``step`` has
+    ``floor((86399 - first) / step) + 1`` slots a day, the same every day.
+    """
+    live = tasks.where(~F.col("is_deleted"))
+    if enabled_only:
+        live = live.where(F.col("is_enabled"))
+    days = F.datediff(F.lit(str(to_date)).cast("date"), F.lit(str(from_date)).cast("date")) + 1
+    per_day = F.floor((F.lit(86399) - seconds_of_day("start_time")) / _step_seconds()).cast("long") + 1
+    return (live.select("task_uid", (per_day * F.greatest(days, F.lit(0))).alias("slots"))
+            .where(F.col("slots").isNotNull())
+            .groupBy("task_uid").agg(F.sum("slots").alias("slots")))
+
+
 def _slots_and_starts(tasks: DataFrame, run_events: DataFrame, from_date, to_date, tol: int):
     """Enabled slots and distinct starts keyed for the bucketed range join, and its condition."""
     slots = (expand_schedules(tasks, from_date, to_date, enabled_only=True)
@@ -259,24 +275,27 @@ def run_start_delays(tasks: DataFrame, run_events: DataFrame, from_date, to_date
     Slots are met as in ``missed_runs``.  A met slot's delay is the time from
     the slot to its earliest matching start, in seconds.  Returns
     ``(task_uid, slots, met_slots, p50_delay_seconds, p95_delay_seconds,
-    max_delay_seconds)``; a task with no met slot has null delays.  One left
-    join gives every slot its first matching start (null when missed), found
-    by grouping on the join keys themselves so a shuffled join's partitioning
-    is reused; slots are generated once.  The percentiles are bounded
-    sketches merged across partitions.
+    max_delay_seconds)``; a task with no met slot has null delays.  Slots are
+    listed once, for the join; only met slots leave it, and their first start
+    is found by grouping on the join keys themselves, so a shuffled join's
+    partitioning is reused.  Each task's slot count comes from its schedule
+    arithmetic (``schedule_slot_counts``), not from counting the listing.
+    The percentiles are bounded sketches merged across partitions.
     """
     tol = int(tolerance_seconds)
     slots, offered, cond = _slots_and_starts(tasks, run_events, from_date, to_date, tol)
-    firsts = (slots.join(offered, cond, "left")
+    firsts = (slots.join(offered, cond, "inner")
               .groupBy(slots["task_key"], slots["bucket"], slots["task_uid"], slots["scheduled_at"])
               .agg(F.min(offered["event_ts"]).alias("first_start")))
     delay = F.timestamp_diff("MICROSECOND", F.col("scheduled_at"), F.col("first_start")) / F.lit(1e6)
-    per_task = (firsts.groupBy("task_uid")
-                .agg(F.count(F.lit(1)).alias("slots"),
-                     F.count("first_start").alias("met_slots"),
-                     F.percentile_approx(delay, [0.5, 0.95], accuracy).alias("p"),
-                     F.max(delay).alias("max_delay_seconds")))
-    return per_task.select("task_uid", "slots", "met_slots",
-                           F.col("p")[0].cast("double").alias("p50_delay_seconds"),
-                           F.col("p")[1].cast("double").alias("p95_delay_seconds"),
-                           F.col("max_delay_seconds").cast("double").alias("max_delay_seconds"))
+    met = (firsts.groupBy("task_uid")
+           .agg(F.count(F.lit(1)).alias("met_slots"),
+                F.percentile_approx(delay, [0.5, 0.95], accuracy).alias("p"),
+                F.max(delay).alias("max_delay_seconds")))
+    planned = schedule_slot_counts(tasks, from_date, to_date, enabled_only=True)
+    return (planned.join(met, "task_uid", "left")
+            .select("task_uid", "slots",
+                    F.coalesce(F.col("met_slots"), F.lit(0)).cast("long").alias("met_slots"),
+                    F.col("p")[0].cast("double").alias("p50_delay_seconds"),
+                    F.col("p")[1].cast("double").alias("p95_delay_seconds"),
+                    F.col("max_delay_seconds").cast("double").alias("max_delay_seconds")))

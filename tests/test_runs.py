@@ -136,3 +136,10 @@ def test_start_delays_match_brute_force(spark):
     assert got[UID_A] == (48, 5, 10.0, 59.0, 59.0)
     assert got[UID_B] == (2, 0, None, None, None)
     assert UID_C not in got
+
+
+def test_slot_counts_equal_the_listed_calendar(spark, small_dir):
+    tasks = spark.read.parquet(f"{small_dir}/tasks.parquet")
+    listed = runs.expand_schedules(tasks, "2024-02-01", "2024-02-03").groupBy("task_uid").count()
+    counted = runs.schedule_slot_counts(tasks, "2024-02-01", "2024-02-03")
+    assert sorted(tuple(r) for r in listed.collect()) == sorted(tuple(r) for r in counted.collect())
