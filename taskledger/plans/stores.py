@@ -14,13 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskledger.functions import ci_key
 from taskledger.operators import changes, documents, quality, sync
 from taskledger.plans import params
 from taskledger.plans.runs import BUILD_EXECUTION_LOG_SQL, CLOSE_OPEN_EXECUTIONS_SQL, MONTHS_TO_KEEP, ROTATE_AT
 from taskledger.schema import TASK_COLUMNS, TASK_TABLE_COLUMNS
 from taskledger.session import new_work_dir
 from taskledger.sources import execution_log
+from taskledger.sources import tables
 from taskledger.sources.tables import read_table
 from taskledger.plans.documents import first_task_uid
 from taskledger.plans.documents import folder_updates as _folder_updates
@@ -41,7 +41,7 @@ MIRROR_AT = "2024-02-01 00:00:01"
 
 def read_task_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The task table with its period columns, soft-deleted and disabled tasks included."""
-    return read_table(spark, base_dir, "tasks").select(*TASK_TABLE_COLUMNS)
+    return tables.read_task_table(spark, tables.table_path(base_dir, "tasks"), with_period=True)
 
 
 READ_TASK_TABLE_SQL = "select " + ", ".join(TASK_TABLE_COLUMNS) + " from tasks"
@@ -49,9 +49,8 @@ READ_TASK_TABLE_SQL = "select " + ", ".join(TASK_TABLE_COLUMNS) + " from tasks"
 
 def read_task_table_one(spark: SparkSession, base_dir: str) -> DataFrame:
     """One task's 11 business columns, looked up by uid ignoring case and blanks."""
-    uid = first_task_uid(spark, base_dir)
-    return (read_table(spark, base_dir, "tasks").where(ci_key("task_uid") == F.lit(uid.strip().lower()))
-            .select(*TASK_COLUMNS))
+    return tables.read_task_table(spark, tables.table_path(base_dir, "tasks"),
+                                  task_uid=first_task_uid(spark, base_dir))
 
 
 READ_TASK_TABLE_ONE_SQL = ("select " + ", ".join(TASK_COLUMNS) + " from tasks where lower(trim(task_uid)) = "

@@ -9,6 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from taskledger.functions import ci_key
+from taskledger.schema import TASK_COLUMNS, TASK_TABLE_COLUMNS
 
 TABLE_NAMES = ["tasks", "task_docs", "legacy_task_docs", "task_changes", "jobs",
                "job_schedules", "operators", "executions", "run_events", "requests", "triggers"]
@@ -21,3 +25,18 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one stored table."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def read_task_table(spark: SparkSession, path: str, task_uid: str | None = None,
+                    with_period: bool = False) -> DataFrame:
+    """Scan a stored task table at ``path``, soft-deleted tasks included.
+
+    Returns the 11 business columns, plus ``sys_start_time`` and
+    ``sys_end_time`` with ``with_period``.  With ``task_uid`` only that task
+    is returned, its uid compared ignoring case and surrounding blanks.  Only
+    the selected columns are read from the files.
+    """
+    tasks = spark.read.parquet(path)
+    if task_uid is not None:
+        tasks = tasks.where(ci_key("task_uid") == F.lit(task_uid.strip().lower()))
+    return tasks.select(*(TASK_TABLE_COLUMNS if with_period else TASK_COLUMNS))

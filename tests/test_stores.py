@@ -13,6 +13,7 @@ from taskledger.operators import quality
 from taskledger.plans import stores
 from taskledger.schema import TASK_COLUMNS
 from taskledger.sources import execution_log
+from taskledger.sources.tables import read_task_table
 from taskledger.sources.task_folder import list_document_files, read_task_folder, write_task_documents
 
 from conftest import UID_A, UID_B, UID_C, task_row, tasks_df
@@ -125,3 +126,15 @@ def test_ingest_is_idempotent(spark, scratch):
     by_id = {r[0]: r for r in first}
     assert set(by_id) == {1, 2, 3, 4, 5, 10}
     assert by_id[3][1:] == (dt.datetime(2023, 2, 3, 10, 5), True, "7 - late failure")
+
+
+def test_read_task_table_by_key_and_period(spark, scratch):
+    path = os.path.join(scratch, "tasks")
+    tasks_df(spark, [task_row(UID_A.upper()), task_row(UID_B, is_deleted=True)]).write.parquet(path)
+    everything = read_task_table(spark, path, with_period=True)
+    assert everything.count() == 2 and "sys_start_time" in everything.columns
+    one = read_task_table(spark, path, task_uid=f"  {UID_A} ")
+    assert [r["task_uid"] for r in one.collect()] == [UID_A.upper()]
+    assert one.columns == TASK_COLUMNS
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "sys_end_time" not in plan
