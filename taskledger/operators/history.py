@@ -62,8 +62,14 @@ def build_task_history(changes: DataFrame) -> DataFrame:
         F.coalesce(F.col("next_ts"), end_of_time()).alias("sys_end_time"))
 
 
-def tasks_as_of(versions: DataFrame, at) -> DataFrame:
-    """The table as it stood at instant ``at``; zero-length versions are left out."""
+def tasks_as_of(versions: DataFrame, at, until=None) -> DataFrame:
+    """The table as it stood at instant ``at``; zero-length versions are left out.
+
+    With ``until``, every version current at some moment of ``[at, until)``
+    instead (see ``task_versions_between``).
+    """
+    if until is not None:
+        return task_versions_between(versions, at, until)
     t = _ts(at)
     return versions.where((F.col("sys_start_time") <= t) & (t < F.col("sys_end_time"))
                           & (F.col("sys_start_time") < F.col("sys_end_time")))

@@ -43,6 +43,8 @@ def test_history_upserts_then_delete(spark):
     assert history.tasks_as_of(history.build_task_history(f), T2).first()["seq"] == 2
     between = history.task_versions_between(history.build_task_history(f), T1, T2)
     assert [r["seq"] for r in between.collect()] == [1]
+    ranged = history.tasks_as_of(history.build_task_history(f), T1, until=T3)
+    assert sorted(r["seq"] for r in ranged.collect()) == [1, 2]
 
 
 def test_history_versions_never_overlap(spark, small_dir):
