@@ -221,10 +221,14 @@ def concurrent_runs(executions: DataFrame) -> DataFrame:
     events = (executions.select(F.col("start_date_time").alias("ts"), F.lit(1).alias("d"))
               .unionByName(executions.where(F.col("end_date_time").isNotNull())
                            .select(F.col("end_date_time").alias("ts"), F.lit(-1).alias("d"))))
+    # Every later step reads the per-timestamp sums; checkpointing them (to the
+    # session's checkpoint folder) keeps the log from being scanned and
+    # aggregated once per step.
     per_ts = (events.groupBy("ts")
               .agg(F.sum("d").alias("d"), F.count_if(F.col("d") > 0).alias("starts"),
                    F.count_if(F.col("d") < 0).alias("ends"))
-              .withColumn("minute_id", minute_of))
+              .withColumn("minute_id", minute_of)
+              .checkpoint())
     per_minute = (per_ts.groupBy("minute_id")
                   .agg(F.sum("d").alias("net"), F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
                   .withColumn("day_id", F.floor(F.col("minute_id") / F.lit(1440)).cast("long")))
