@@ -167,6 +167,36 @@ from ({source}) s full outer join ({dest}) d on s.task_uid = d.task_uid
 TASK_CHANGES_BETWEEN_SQL = _diff_sql(_as_of_sql(params.CHANGES_BETWEEN[1]), _as_of_sql(params.CHANGES_BETWEEN[0]))
 
 
+def task_change_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per task, the versions, creates, updates and deletes of the audit range and which columns changed."""
+    start, until = params.HISTORY_RANGE
+    return history.change_frequency(read_table(spark, base_dir, "task_changes"), start, until)
+
+
+def _change_frequency_sql(start: str, until: str) -> str:
+    cols = [c.strip() for c in _BUSINESS.split(",")]
+    lags = ", ".join(f"lag({c}) over w as p_{c}" for c in cols)
+    counts = ", ".join(f"count(*) filter (where up and pup and {c} is distinct from p_{c}) as {c}_changes"
+                       for c in cols)
+    top = "greatest(" + ", ".join(f"{c}_changes" for c in cols) + ")"
+    pick = " ".join(f"when {c}_changes = {top} then '{c}'" for c in cols)
+    return f"""
+with k as (select *, lower(trim(task_uid)) as key from (select distinct * from task_changes)
+           where change_ts < timestamp '{until}'),
+p as (select *, lag(op) over w as p_op, {lags} from k window w as (partition by key order by change_ts, seq)),
+f as (select *, lower(trim(op)) = 'upsert' as up, coalesce(lower(trim(p_op)) = 'upsert', false) as pup
+      from p where change_ts >= timestamp '{start}'),
+a as (select key as task_uid, count(*) filter (where up) as versions,
+             count(*) filter (where up and not pup) as creates, count(*) filter (where up and pup) as updates,
+             count(*) filter (where lower(trim(op)) = 'delete') as deletes, {counts}
+      from f group by key)
+select *, case when {top} > 0 then case {pick} end end as top_column, {top} as top_changes from a
+"""
+
+
+TASK_CHANGE_FREQUENCY_SQL = _change_frequency_sql(*params.HISTORY_RANGE)
+
+
 def change_feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change-feed upserts that break per-row task constraints, written to a quarantine table."""
     path = new_work_dir(spark, "change-rejects") + "/quarantine"

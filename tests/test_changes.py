@@ -115,3 +115,72 @@ def test_diff_after_sync_is_all_no_change(spark):
     _, synced = sync.folder_to_table(diff, dest, T1)
     again = changes.diff_tasks(source.select(*TASK_COLUMNS), synced.select(*TASK_COLUMNS))
     assert {r["change_type"] for r in again.collect()} == {"NoChange"}
+
+
+def _brute_frequency(rows, start, until):
+    cols = [c for c in TASK_COLUMNS if c != "task_uid"]
+    seen, by_key = set(), {}
+    for r in rows:
+        if r[-1] in seen or r[-2] >= until:
+            continue
+        seen.add(r[-1])
+        by_key.setdefault(r[0].strip().lower(), []).append(r)
+    out = {}
+    for key, changes_ in by_key.items():
+        changes_.sort(key=lambda r: (r[-2], r[-1]))
+        stats, prev = None, None
+        for r in changes_:
+            if r[-2] >= start:
+                stats = stats or dict(versions=0, creates=0, updates=0, deletes=0, **{c: 0 for c in cols})
+                up = r[-3].strip().lower() == "upsert"
+                after_up = prev is not None and prev[-3].strip().lower() == "upsert"
+                stats["versions"] += up
+                stats["creates"] += up and not after_up
+                stats["updates"] += up and after_up
+                stats["deletes"] += r[-3].strip().lower() == "delete"
+                for i, c in enumerate(cols, start=1):
+                    stats[c] += up and after_up and r[i] != prev[i]
+            prev = r
+        if stats:
+            top = max(stats[c] for c in cols)
+            stats["top"] = (next(c for c in cols if stats[c] == top) if top else None, top)
+            out[key] = stats
+    return out
+
+
+def test_change_frequency_matches_a_plain_fold(spark):
+    import random
+    rnd = random.Random(7)
+    start, until = dt.datetime(2024, 2, 3), dt.datetime(2024, 2, 6)
+    rows, seq = [], 0
+    # One hot key with changes spread over many hour buckets, before, inside and after the range.
+    for i in range(400):
+        seq += 1
+        ts = dt.datetime(2024, 2, 2, 20) + dt.timedelta(minutes=rnd.randrange(0, 60 * 90))
+        op = "delete" if rnd.random() < 0.1 else "upsert"
+        rows.append(change(UID_A if i % 3 else f"  {UID_A.upper()} ", op, ts, seq,
+                           command=rnd.choice(["exec a;", "exec b;"]),
+                           notify_operator=rnd.choice(["ops-team", None]),
+                           frequency_interval=rnd.choice([5, 10])))
+    rows.append(rows[5])
+    rows.append(rows[200])
+    # Equal change times, a delete and a re-creation, and changes at the range edges.
+    rows += [change(UID_B, "upsert", dt.datetime(2024, 2, 2, 23), 1001),
+             change(UID_B, "upsert", start, 1002, identifier="renamed"),
+             change(UID_B, "upsert", start, 1003, identifier="renamed", is_enabled=False),
+             change(UID_B, "delete", dt.datetime(2024, 2, 4), 1004),
+             change(UID_B, " UPSERT ", dt.datetime(2024, 2, 4), 1005),
+             change(UID_B, "upsert", until, 1006, identifier="too late"),
+             change(UID_C, "upsert", dt.datetime(2024, 2, 1), 1007)]
+    got = {r["task_uid"]: r for r in history.change_frequency(feed(spark, rows), start, until).collect()}
+    want = _brute_frequency(rows, start, until)
+    assert set(got) == set(want) and UID_C not in got
+    for key, w in want.items():
+        g = got[key]
+        assert (g["versions"], g["creates"], g["updates"], g["deletes"]) == \
+            (w["versions"], w["creates"], w["updates"], w["deletes"])
+        assert all(g[f"{c}_changes"] == w[c] for c in TASK_COLUMNS if c != "task_uid")
+        assert (g["top_column"], g["top_changes"]) == w["top"]
+    b = got[UID_B]
+    assert (b["versions"], b["creates"], b["updates"], b["deletes"]) == (3, 1, 2, 1)
+    assert (b["identifier_changes"], b["is_enabled_changes"], b["top_column"]) == (1, 1, "identifier")
