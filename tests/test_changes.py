@@ -184,3 +184,16 @@ def test_change_frequency_matches_a_plain_fold(spark):
     b = got[UID_B]
     assert (b["versions"], b["creates"], b["updates"], b["deletes"]) == (3, 1, 2, 1)
     assert (b["identifier_changes"], b["is_enabled_changes"], b["top_column"]) == (1, 1, "identifier")
+
+
+def test_change_frequency_counts_add_up(spark, small_dir):
+    f = history.change_frequency(spark.read.parquet(f"{small_dir}/task_changes.parquet"),
+                                 dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1))
+    cols = [c for c in TASK_COLUMNS if c != "task_uid"]
+    broken = f.where((F.col("versions") != F.col("creates") + F.col("updates"))
+                     | (F.col("top_changes") > F.col("updates"))
+                     | (F.greatest(*[F.col(f"{c}_changes") for c in cols]) != F.col("top_changes"))
+                     | (F.col("top_column").isNull() != (F.col("top_changes") == 0)))
+    assert f.count() > 0 and broken.count() == 0
+    total = spark.read.parquet(f"{small_dir}/task_changes.parquet").dropDuplicates(["seq"]).count()
+    assert f.agg(F.sum(F.col("versions") + F.col("deletes"))).first()[0] == total
