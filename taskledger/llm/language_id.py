@@ -165,7 +165,7 @@ def identify_language(text: str, model: LanguageModel) -> Column:
             split = [split_words(text) if languages else [] for text in texts]
             if len(known) > REMEMBERED_WORDS:
                 known, scores = {}, scores[:0]
-            new = list({word for words in split for word in words} - known.keys())
+            new = [word for word in {word for words in split for word in words} if word not in known]
             added = [scores]
             for at in range(0, len(new), 5000):
                 lattice = Lattice(new[at:at + 5000], pieces)

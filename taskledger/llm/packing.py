@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,17 @@ from taskledger.llm.staging import shuffle_partitions, staged
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # Texts are looked up in chunks between these characters, which no token crosses.
 CHUNK = re.compile(r"[^ \n]+")
-# Chunks whose ids a task remembers before it starts afresh.
-REMEMBERED_CHUNKS = 400_000
+# Chunks whose ids a Python worker remembers, over all its tasks, before it starts afresh.
+REMEMBERED_CHUNKS = 1_000_000
 # Complete searches with another choice at one early sequence, after the first search.
 ALTERNATIVES = 8
 
 
 class ChunkEncoder:
-    """Token ids of whole texts as little-endian 32-bit bytes, remembering the ids of chunks seen before."""
+    """Token ids of whole texts as little-endian 32-bit bytes, remembering the ids of chunks seen before.
+
+    For tokenizers that split at white space and drop it.
+    """
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -36,16 +40,22 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             chunks = CHUNK.findall(text)
-            new = list(set(chunks) - self.known.keys())
+            distinct = set(chunks)
+            new = [chunk for chunk in distinct if chunk not in self.known]
             if new:
                 if len(self.known) > REMEMBERED_CHUNKS:
                     self.known.clear()
-                    new = list(set(chunks))
+                    new = list(distinct)
                 for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     self.known[chunk] = np.array(found.ids, "<u4").tobytes()
             yield b"".join(map(self.known.__getitem__, chunks))
 
 
+@cache
+def _encoder(tokenizer_file: str) -> ChunkEncoder:
+    return ChunkEncoder(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise every whole text, add ``end_id`` and cut what is longer than ``capacity``.
 
@@ -55,7 +65,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
