@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from taskledger.llm.staging import shuffle_partitions, staged
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# Texts are looked up in chunks between these characters, which no token crosses.
-CHUNK = re.compile(r"[^ \n]+")
 # Chunks whose ids a Python worker remembers, over all its tasks, before it starts afresh.
 REMEMBERED_CHUNKS = 1_000_000
 # Complete searches with another choice at one early sequence, after the first search.
@@ -27,7 +25,7 @@ ALTERNATIVES = 8
 class ChunkEncoder:
     """Token ids of whole texts as little-endian 32-bit bytes, remembering the ids of chunks seen before.
 
-    For tokenizers that split at white space and drop it.
+    Chunks lie between blanks and line ends; for tokenizers that split at white space and drop it.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -39,7 +37,7 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            chunks = CHUNK.findall(text)
+            chunks = text.replace("\n", " ").split(" ")
             distinct = set(chunks)
             new = [chunk for chunk in distinct if chunk not in self.known]
             if new:
@@ -47,7 +45,7 @@ class ChunkEncoder:
                     self.known.clear()
                     new = list(distinct)
                 for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+                    self.known[chunk] = struct.pack(f"<{len(found.ids)}I", *found.ids)
             yield b"".join(map(self.known.__getitem__, chunks))
 
 
