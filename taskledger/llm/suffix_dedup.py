@@ -190,7 +190,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     keys = staged(_keys(texts), "suffix-keys")
-    repeated = keys.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    repeated = staged(keys.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "suffix-repeated")
     places = staged(keys.join(repeated, "gram").groupBy("row").agg(F.collect_set("at").alias("places")), "suffix-places")
     suffixes = _with_context(texts.join(places, "row"))
     order = ["gram", "after", "doc_id", "at"]
