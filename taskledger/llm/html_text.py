@@ -197,7 +197,9 @@ def train_block_classifier(pages: DataFrame, sample: int = 500) -> np.ndarray:
         for batch in batches:
             labelled = [(block.shape(), block.stated > 0) for page in batch["html"] for block in page_blocks(page)
                         if block.stated]
-            yield pd.DataFrame({"shape": [np.round(s, 1).tolist() for s, _ in labelled], "content": [c for _, c in labelled]})
+            if labelled:
+                yield pd.DataFrame({"shape": [np.round(s, 1).tolist() for s, _ in labelled],
+                                    "content": [c for _, c in labelled]})
 
     rows = (chosen.mapInPandas(examples, "shape array<double>, content boolean")
             .groupBy("shape", "content").count().collect())
