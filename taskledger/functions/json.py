@@ -13,13 +13,34 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json_object(c) -> Column:
+    """True when the whole text is one JSON object, with nothing before or after it but white space.
+
+    The parser stops at the end of the first value.  Wrapped in an array and in
+    an object, text that goes on after its value no longer parses as one value.
+    """
+    text = _col(c)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    member = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), "d map<string,string>", STRICT_JSON)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & member["d"].isNotNull(), F.lit(False))
+
+
+def is_json(c) -> Column:
+    """True when the whole text is one JSON value of any kind."""
+    text = _col(c)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    member = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), "d string", STRICT_JSON)
+    is_null = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "") == "null"
+    return F.coalesce(is_null | ((F.size(listed) == 1) & member["d"].isNotNull()), F.lit(False))
+
+
 def json_map(c) -> Column:
     """Parse a JSON object into ``map<string,string>`` preserving key order and repeats.
 
     Non-objects (arrays, scalars, JSON null) and invalid text give null.  Scalar
     values keep their JSON text (``true``, ``15``); nested values their JSON.
     """
-    return F.from_json(_col(c), "map<string,string>", STRICT_JSON)
+    return F.when(is_json_object(c), F.from_json(_col(c), "map<string,string>", STRICT_JSON))
 
 
 def lower_keys(doc_map) -> Column:

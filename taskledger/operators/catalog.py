@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskledger.functions import ci_key, guid_or_null, hhmmss_int, is_guid, md5_guid
+from taskledger.functions import ci_key, guid_or_null, hhmmss_int, is_guid, is_json_object, md5_guid
 from taskledger.functions.json import STRICT_JSON
 from taskledger.operators.quality import undeployable_tasks
 
@@ -39,8 +39,7 @@ def jobs_for_instance(jobs: DataFrame, instance_id: str) -> DataFrame:
     never an error.
     """
     desc = F.from_json(F.col("description"), DESCRIPTION_SCHEMA, STRICT_JSON)
-    is_object = F.trim(F.col("description")).startswith("{")
-    parsed = jobs.select("job_id", "date_modified", "replica", desc.alias("d"), is_object.alias("obj"))
+    parsed = jobs.select("job_id", "date_modified", "replica", desc.alias("d"), is_json_object("description").alias("obj"))
     return (parsed
             .where(F.col("obj") & (F.lower(F.trim(F.col("d.instanceId"))) == F.lit(instance_id.lower()))
                    & is_guid(F.col("d.taskUid")))

@@ -14,9 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taskledger.functions import boundary_seconds, ci_key, epoch_micros, guid_or_null, is_guid
+from taskledger.functions import boundary_seconds, ci_key, epoch_micros, guid_or_null, is_guid, is_json_object
 from taskledger.functions.json import STRICT_JSON
-from taskledger.operators.joins import bounded_broadcast
 
 TAG_SCHEMA = "i string, t string, e long"
 
@@ -38,7 +37,7 @@ def currently_executing(requests: DataFrame, instance_id: str) -> DataFrame:
     """
     text = F.expr("try_validate_utf8(cast(context_info as string))")
     text = F.regexp_replace(text, "\u0000+$", "")
-    tag = F.from_json(text, TAG_SCHEMA, STRICT_JSON)
+    tag = F.when(is_json_object(text), F.from_json(text, TAG_SCHEMA, STRICT_JSON))
     decoded = requests.select("session_id", tag.alias("tag"))
     return (decoded
             .where((F.lower(F.trim(F.col("tag.i"))) == F.lit(instance_id.lower()))
@@ -72,8 +71,8 @@ def running_task_report(requests: DataFrame, tasks: DataFrame, executions: DataF
     log = executions.select("execution_id", ci_key("task_uid").alias("task_key"),
                             "start_date_time", "end_date_time", "is_error")
     names = task_names(tasks)
-    current = (running.select("execution_id")
-               .join(log, "execution_id", "inner")
+    current = (running.select("execution_id", F.col("task_uid").alias("task_key"))
+               .join(log.drop("task_key"), "execution_id", "inner")
                .join(names, "task_key", "inner"))
     running_keys = current.select("task_key").distinct()
     ranked = (log.join(running_keys, "task_key", "left_semi")
@@ -100,10 +99,11 @@ def running_task_report(requests: DataFrame, tasks: DataFrame, executions: DataF
 
 def last_run_per_task(executions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each task's most recent logged run (highest execution id) and its outcome."""
-    latest = (executions
-              .groupBy(ci_key("task_uid").alias("task_uid"))
-              .agg(F.max_by(F.struct("execution_id", "start_date_time", "end_date_time",
-                                     "is_error", "result_message"), "execution_id").alias("r")))
+    keyed = executions.withColumn("task_uid", ci_key("task_uid"))
+    last_ids = keyed.groupBy("task_uid").agg(F.max("execution_id").alias("execution_id"))
+    latest = (keyed.join(last_ids, ["task_uid", "execution_id"], "left_semi")
+              .select("task_uid", F.struct("execution_id", "start_date_time", "end_date_time",
+                                           "is_error", "result_message").alias("r")))
     names = task_names(tasks).withColumnRenamed("task_key", "task_uid")
     status = (F.when(F.col("r.end_date_time").isNull(), "running")
               .when(F.col("r.is_error"), "failed").otherwise("succeeded"))
@@ -180,13 +180,15 @@ def failure_streaks(executions: DataFrame) -> DataFrame:
     Finished runs are read in descending execution id; the streak counts
     errors before the first success.  Two aggregations replace an ordered scan
     of each task's history: the highest successful id per task, then the
-    errors above it.
+    errors above it.  The first is stored, so that the join to it can split
+    the rows of a very busy task.
     """
     finished = (executions.where(F.col("end_date_time").isNotNull())
                 .select(ci_key("task_uid").alias("task_uid"), "execution_id", "is_error",
                         "result_message"))
     last_success = (finished.groupBy("task_uid")
-                    .agg(F.max(F.when(~F.col("is_error"), F.col("execution_id"))).alias("last_ok")))
+                    .agg(F.max(F.when(~F.col("is_error"), F.col("execution_id"))).alias("last_ok"))
+                    .checkpoint())
     errors = finished.where(F.col("is_error"))
     return (errors.join(last_success, "task_uid", "inner")
             .where(F.col("last_ok").isNull() | (F.col("execution_id") > F.col("last_ok")))
@@ -195,12 +197,36 @@ def failure_streaks(executions: DataFrame) -> DataFrame:
                  F.max_by("result_message", "execution_id").alias("last_error_message")))
 
 
+def overlapping_runs(executions: DataFrame, now) -> DataFrame:
+    """Runs that started while their task's previous run was still open, and for how long both were.
+
+    A task's runs are ordered by start, then execution id.  The previous run is
+    found within each task and day; only the first run of a day looks it up
+    among the days' last runs, so a very busy task is spread over its days.
+    """
+    runs = executions.select(ci_key("task_uid").alias("task_uid"), F.to_date("start_date_time").alias("day"),
+                             F.struct("start_date_time", "execution_id", "end_date_time").alias("run"))
+    within = Window.partitionBy("task_uid", "day").orderBy("run.start_date_time", "run.execution_id")
+    days = Window.partitionBy("task_uid").orderBy("day")
+    lasts = (runs.groupBy("task_uid", "day").agg(F.max("run").alias("last"))
+             .select("task_uid", "day", F.lag("last").over(days).alias("day_before")))
+    pairs = (runs.withColumn("previous", F.lag("run").over(within)).join(lasts, ["task_uid", "day"])
+             .withColumn("previous", F.coalesce("previous", "day_before")).where(F.col("previous").isNotNull()))
+    start, end, previous_end = (F.col(c) for c in ("run.start_date_time", "run.end_date_time", "previous.end_date_time"))
+    both_end = F.least(F.coalesce(end, _ts(now)), F.coalesce(previous_end, _ts(now)))
+    return (pairs.where(previous_end.isNull() | (previous_end > start))
+            .select("task_uid", F.col("run.execution_id").alias("execution_id"), start.alias("start_date_time"),
+                    F.col("previous.execution_id").alias("previous_execution_id"),
+                    F.col("previous.start_date_time").alias("previous_start"), previous_end.alias("previous_end"),
+                    F.greatest(F.lit(0.0), (epoch_micros(both_end) - epoch_micros(start)) / 1e6)
+                    .alias("overlap_seconds")))
+
+
 def operator_coverage(tasks: DataFrame, operators: DataFrame) -> DataFrame:
     """Per notification recipient named by live tasks: task count and whether it is registered."""
     used = (tasks.where(~F.col("is_deleted"))
             .groupBy("notify_operator").agg(F.count(F.lit(1)).alias("task_count")))
-    registered = bounded_broadcast(
-        operators.select(F.lower(F.rtrim("name")).alias("op_key")).distinct())
+    registered = operators.select(F.lower(F.rtrim("name")).alias("op_key")).distinct()
     return (used.join(registered, F.lower(F.rtrim(used["notify_operator"])) == registered["op_key"], "left")
             .select("notify_operator", "task_count",
                     F.col("op_key").isNotNull().alias("is_registered")))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskledger.functions import canonical, ci_key, guid_or_null, md5_guid, name_key, normalize_time
-from taskledger.operators.joins import bounded_broadcast
 from taskledger.schema import FREQUENCIES, NOTIFY_LEVELS, TASK_COLUMNS
 
 # Validation rule codes, in output order.
@@ -164,8 +163,7 @@ def validate_task_profiles(candidates: DataFrame, tasks: DataFrame | None, insta
         out = out.join(jobs, "_uid_key", "left")
     else:
         out = out.withColumn("existing_job_id", F.lit(None).cast("string"))
-    ops = bounded_broadcast(operators.select(name_key("name").alias("_op_key")).distinct()
-                            .withColumn("_op_known", F.lit(True)))
+    ops = operators.select(name_key("name").alias("_op_key")).distinct().withColumn("_op_known", F.lit(True))
     out = out.join(ops, "_op_key", "left")
 
     def in_range(lo: int, hi: int) -> Column:

@@ -22,10 +22,14 @@ def _ts(value) -> Column:
 
 
 def task_flags(tasks: DataFrame, *columns: str) -> DataFrame:
-    """One row per case-blind uid (``task_key``) with the given columns of that task."""
+    """One row per case-blind uid (``task_key``) with the given columns of that task.
+
+    The result is stored: Spark splits the rows of a very busy task in a join to
+    a stored table, but not in one to an aggregate on the same key.
+    """
     return (tasks.groupBy(ci_key("task_uid").alias("task_key"))
             .agg(F.min_by(F.struct(*columns), "task_uid").alias("t"))
-            .select("task_key", *[F.col(f"t.{c}").alias(c) for c in columns]))
+            .select("task_key", *[F.col(f"t.{c}").alias(c) for c in columns]).checkpoint())
 
 
 def eligible_runs(triggers: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -84,17 +88,18 @@ def build_execution_log(run_events: DataFrame) -> DataFrame:
     order, and the grouping key is the execution id, so no task's volume
     concentrates in one partition.
     """
-    starts = (run_events.where(_kind() == "start")
-              .groupBy("execution_id")
-              .agg(F.min(F.struct("event_ts", ci_key("task_uid").alias("task_uid"))).alias("s")))
-    log = starts.join(earliest_finishes(run_events), "execution_id", "left")
+    first = F.struct("event_ts", ci_key("task_uid").alias("task_uid"))
+    last = F.struct("event_ts", "error_number", "error_message")
+    log = (run_events.groupBy("execution_id")
+           .agg(F.min(F.when(_kind() == "start", first)).alias("s"), F.min(F.when(_kind() == "finish", last)).alias("f"))
+           .where(F.col("s").isNotNull()))
     return log.select(
         "execution_id",
         F.col("s.task_uid").alias("task_uid"),
         F.col("s.event_ts").alias("start_date_time"),
-        "end_date_time",
-        F.coalesce(F.col("is_error"), F.lit(False)).alias("is_error"),
-        "result_message",
+        F.col("f.event_ts").alias("end_date_time"),
+        F.col("f.error_number").isNotNull().alias("is_error"),
+        _error_message(F.col("f.error_number"), F.col("f.error_message")).alias("result_message"),
         F.month(F.col("s.event_ts")).alias("month_of_year"))
 
 

@@ -201,3 +201,20 @@ select lower(trim(task_uid)) as task_uid,
        arg_max_null(result_message, execution_id) as last_message
 from executions where is_error group by 1, 2
 """
+
+
+def overlapping_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs that started while their task's previous run was still open."""
+    return monitor.overlapping_runs(read_table(spark, base_dir, "executions"), params.SNAPSHOT_AT)
+
+
+OVERLAPPING_RUNS_SQL = f"""
+select task_uid, execution_id, start_date_time, previous_execution_id, previous_start, previous_end,
+  greatest(0.0, (epoch_us(least(coalesce(end_date_time, timestamp '{params.SNAPSHOT_AT}'),
+    coalesce(previous_end, timestamp '{params.SNAPSHOT_AT}'))) - epoch_us(start_date_time)) / 1e6) as overlap_seconds
+from (select lower(trim(task_uid)) as task_uid, execution_id, start_date_time, end_date_time,
+        lag(execution_id) over w as previous_execution_id, lag(start_date_time) over w as previous_start,
+        lag(end_date_time) over w as previous_end
+      from executions window w as (partition by lower(trim(task_uid)) order by start_date_time, execution_id))
+where previous_execution_id is not null and (previous_end is null or previous_end > start_date_time)
+"""

@@ -45,7 +45,7 @@ def in_folder(folder: str, recursive: bool = False, suffix: str = TASK_SUFFIX) -
     """Predicate on ``path``: the file lies in ``folder`` (directly unless recursive) and ends with suffix."""
     prefix = folder if folder.endswith("/") else folder + "/"
     inside = F.col("path").startswith(prefix)
-    rest = F.substring(F.col("path"), len(prefix) + 1, 1 << 20)
+    rest = F.expr(f"substring(path, {len(prefix) + 1})")
     direct = ~rest.contains("/")
     ok = inside & F.col("path").endswith(suffix)
     return ok if recursive else ok & direct

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from taskledger.operators import catalog
 
-from conftest import T0, UID_A, UID_B, UID_C, operators_df, task_row, tasks_df
+from task_builders import T0, UID_A, UID_B, UID_C, operators_df, task_row, tasks_df
 
 INSTANCE = "3f6c2a9e-81d4-4b7a-9c15-7e0d2b6a4f18"
 OTHER = "a2d94b71-05ce-4e3f-b8a6-19c7f3e5d042"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from taskledger.operators import changes, history, sync
 from taskledger.schema import TASK_COLUMNS
 
-from conftest import UID_A, UID_B, UID_C, task_row, tasks_df
+from task_builders import UID_A, UID_B, UID_C, task_row, tasks_df
 
 FEED_SCHEMA = ("task_uid string, identifier string, command string, start_time string, frequency string, "
                "frequency_interval int, notify_operator string, is_notify_on_failure boolean, "
@@ -197,3 +197,15 @@ def test_change_frequency_counts_add_up(spark, small_dir):
     assert f.count() > 0 and broken.count() == 0
     total = spark.read.parquet(f"{small_dir}/task_changes.parquet").dropDuplicates(["seq"]).count()
     assert f.agg(F.sum(F.col("versions") + F.col("deletes"))).first()[0] == total
+
+
+def test_rejected_rename_keeps_its_old_name_from_others(spark):
+    # A wants B's name and is rejected; C wants A's old name, and D the one that C would have left.
+    stored = tasks_df(spark, [task_row(UID_A, identifier="x"), task_row(UID_B, identifier="y"),
+                              task_row(UID_C, identifier="z")])
+    uid_d = UID_A[:-1] + "9"
+    folder = tasks_df(spark, [task_row(UID_A, identifier="y"), task_row(UID_B, identifier="y"),
+                              task_row(UID_C, identifier="x"), task_row(uid_d, identifier="z")])
+    outcome, table = sync.folder_to_table(changes.diff_tasks(folder, stored), stored, T1)
+    assert sorted(r["identifier"] for r in table.collect()) == ["x", "y", "z"]
+    assert {r["task_uid"] for r in outcome.where("not applied").collect()} == {UID_A, UID_C, uid_d}

@@ -10,7 +10,7 @@ from taskledger.functions import normalize_time, seconds_of_day
 from taskledger.operators import changes, documents, quality
 from taskledger.sources.task_folder import parse_task_documents
 
-from conftest import UID_A, UID_B, UID_C, operators_df, task_row, tasks_df
+from task_builders import UID_A, UID_B, UID_C, operators_df, task_row, tasks_df
 
 DOC_KEYS = ["TaskUid", "Identifier", "TSQLCommand", "StartTime", "Frequency", "FrequencyInterval",
             "NotifyOnFailureOperator", "IsNotifyOnFailure", "IsEnabled", "IsDeleted", "NotifyLevelEventlog"]

@@ -6,7 +6,7 @@ import datetime as dt
 
 from taskledger.operators import monitor
 
-from conftest import UID_A, UID_B, task_row, tasks_df
+from task_builders import UID_A, UID_B, task_row, tasks_df
 
 INSTANCE = "3f6c2a9e-81d4-4b7a-9c15-7e0d2b6a4f18"
 OTHER = "a2d94b71-05ce-4e3f-b8a6-19c7f3e5d042"

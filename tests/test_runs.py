@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from taskledger.operators import runs
 
-from conftest import UID_A, UID_B, UID_C, task_row, tasks_df
+from task_builders import UID_A, UID_B, UID_C, task_row, tasks_df
 
 EVENT_SCHEMA = ("execution_id long, task_uid string, kind string, event_ts timestamp_ntz, error_number int, "
                 "error_message string, received_at timestamp_ntz")

@@ -16,7 +16,7 @@ from taskledger.sources import execution_log
 from taskledger.sources.tables import read_task_table
 from taskledger.sources.task_folder import list_document_files, read_task_folder, write_task_documents
 
-from conftest import UID_A, UID_B, UID_C, task_row, tasks_df
+from task_builders import UID_A, UID_B, UID_C, task_row, tasks_df
 
 LOG_SCHEMA = ("execution_id long, task_uid string, start_date_time timestamp_ntz, end_date_time timestamp_ntz, "
               "is_error boolean, result_message string, month_of_year int")

@@ -9,7 +9,7 @@ from taskledger.operators import catalog, changes, runs
 from taskledger.streaming import reconcile, run_log, trigger_gate
 from taskledger.schema import EXECUTION_COLUMNS
 
-from conftest import UID_A, UID_B, UID_C, T0, operators_df, task_row, tasks_df
+from task_builders import UID_A, UID_B, UID_C, T0, operators_df, task_row, tasks_df
 
 EVENT_SCHEMA = run_log.RUN_EVENT_SCHEMA
 INSTANCE = "3f6c2a9e-81d4-4b7a-9c15-7e0d2b6a4f18"
