@@ -167,15 +167,17 @@ def test_minimum_cut_is_minimal():
 
 # Made-up pages.
 PAGES = {
-    "": "", "<!-- never closed": "", "just text": "just text",
+    "": "", "<!-- never closed": "", 
+    "plain text only. It has sentences, and more.": "plain text only. It has sentences, and more.",
     "<nav>Menu</nav><main><h1>T</h1><p>A &amp; b<br>c</p><aside>See also</aside><form>Name</form><p>D\n e</p></main>"
     "<footer>f</footer>": "T A & b c D e",
     "<article><p><b>Open.<br><p>Next.</article><div class='comments'><p>Nice, thanks.</div>": "Open. Next.",
 }
 
 
-def test_articles_are_extracted(spark):
+def test_articles_are_extracted(spark, data_root):
     pages = spark.createDataFrame([(n, page) for n, page in enumerate([*PAGES, None])], "page_id long, html string")
-    weights = html_text.train_block_classifier(pages)
+    weights = html_text.train_block_classifier(spark.read.parquet(os.path.join(data_root, "sf0.001", "pages.parquet")))
+    assert html_text.train_block_classifier(pages.where("page_id < 0")).tolist() == [0.0] * 6
     got = [r[0] for r in pages.orderBy("page_id").select(html_text.extract_main_text("html", weights)).collect()]
     assert got == [*PAGES.values(), ""]
