@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from taskledger.llm.staging import shuffle_partitions, staged
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# Chunks whose ids a Python worker remembers, over all its tasks, before it starts afresh.
-REMEMBERED_CHUNKS = 1_000_000
+# After so many new chunks a Python worker forgets those that it has not met since it last forgot some.
+REMEMBERED_CHUNKS = 700_000
 # Complete searches with another choice at one early sequence, after the first search.
 ALTERNATIVES = 8
 
@@ -34,16 +34,22 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             chunks = text.replace("\n", " ").split(" ")
             distinct = set(chunks)
-            new = [chunk for chunk in distinct if chunk not in self.known]
+            if len(self.known) > REMEMBERED_CHUNKS:
+                self.known, self.older = {}, self.known
+            new = []
+            for chunk in distinct:
+                if chunk not in self.known:
+                    if chunk in self.older:
+                        self.known[chunk] = self.older[chunk]
+                    else:
+                        new.append(chunk)
             if new:
-                if len(self.known) > REMEMBERED_CHUNKS:
-                    self.known.clear()
-                    new = list(distinct)
                 for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     self.known[chunk] = struct.pack(f"<{len(found.ids)}I", *found.ids)
             yield b"".join(map(self.known.__getitem__, chunks))
