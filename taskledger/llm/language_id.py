@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,8 @@ LONGEST_PIECE = 8
 UNKNOWN = 0
 # Scores of this many words are remembered by a task before it starts afresh.
 REMEMBERED_WORDS = 300_000
+# Characters of text held as words at once; a longer text is split whole.
+BLOCK_CHARACTERS = 1 << 20
 UNDETERMINED = "und"
 
 
@@ -53,6 +56,19 @@ def split_words(text: str | None) -> list[str]:
     return words
 
 
+def _blocks(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Successive texts in blocks of bounded length: the words of a whole Arrow batch would fill a worker's memory."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text or "")
+        if size >= BLOCK_CHARACTERS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 class Lattice:
     """All pieces found in a list of words: arcs (word, start, end, piece), ordered by end and word."""
 
@@ -130,8 +146,11 @@ def train_language_model(labelled: DataFrame, vocabulary_file: str, per_language
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for language, texts in batch.groupby("lang")["text"]:
-                words = pd.Series([w for text in texts for w in split_words(text)], dtype="str").value_counts()
-                yield pd.DataFrame({"language": languages.index(language), "word": words.index, "n": words.to_numpy()})
+                words: Counter[str] = Counter()
+                for text in texts:
+                    words.update(split_words(text))
+                yield pd.DataFrame({"language": languages.index(language), "word": pd.Series(list(words), dtype="str"),
+                                    "n": pd.Series(list(words.values()), dtype="int64")})
 
     words = staged(chosen.select("text", "lang").mapInPandas(count_words, "language int, word string, n long")
                    .groupBy("language", "word").agg(F.sum("n").alias("n")), "language-words")
@@ -162,25 +181,26 @@ def identify_language(text: str, model: LanguageModel) -> Column:
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces, known, scores = letter_pieces(vocabulary_file), {}, np.zeros((0, len(languages)))
         for texts in batches:
-            split = [split_words(text) if languages else [] for text in texts]
-            if len(known) > REMEMBERED_WORDS:
-                known, scores = {}, scores[:0]
-            new = [word for word in {word for words in split for word in words} if word not in known]
-            added = [scores]
-            for at in range(0, len(new), 5000):
-                lattice = Lattice(new[at:at + 5000], pieces)
-                sums = lattice.forward(probability[lattice.piece])
-                added.append(np.log(sums[np.arange(len(lattice.lengths)), lattice.lengths]))
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            scores = np.concatenate(added)
             rows = []
-            for words in split:
-                if not words:
-                    rows.append((UNDETERMINED, 0.0))
-                    continue
-                total = scores[[known[word] for word in words]].sum(0)
-                best = int(total.argmax())
-                rows.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
+            for block in _blocks(texts):
+                split = [split_words(text) if languages else [] for text in block]
+                if len(known) > REMEMBERED_WORDS:
+                    known, scores = {}, scores[:0]
+                new = [word for word in {word for words in split for word in words} if word not in known]
+                added = [scores]
+                for at in range(0, len(new), 5000):
+                    lattice = Lattice(new[at:at + 5000], pieces)
+                    sums = lattice.forward(probability[lattice.piece])
+                    added.append(np.log(sums[np.arange(len(lattice.lengths)), lattice.lengths]))
+                known.update(zip(new, range(len(known), len(known) + len(new))))
+                scores = np.concatenate(added)
+                for words in split:
+                    if not words:
+                        rows.append((UNDETERMINED, 0.0))
+                        continue
+                    total = scores[[known[word] for word in words]].sum(0)
+                    best = int(total.argmax())
+                    rows.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
             yield pd.DataFrame(rows, columns=["lang", "score"])
 
     return identify(F.col(text))
