@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,11 @@ def latest_task_changes(changes: DataFrame) -> DataFrame:
     """The newest change of each task, by ``change_ts`` then ``seq``.
 
     One aggregation with map-side partial results; a task with a long feed
-    costs one running maximum per partition.
+    costs one running maximum per partition.  Replayed copies need no removal,
+    as they leave a maximum unchanged.
     """
     cols = [c for c in TASK_COLUMNS if c != "task_uid"] + ["op", "change_ts", "seq"]
-    latest = (distinct_changes(changes).groupBy("task_key")
+    latest = (changes.groupBy(ci_key("task_uid").alias("task_key"))
               .agg(F.max_by(F.struct(*cols), F.struct("change_ts", "seq")).alias("c")))
     return latest.select(F.col("task_key").alias("task_uid"), *[F.col(f"c.{c}").alias(c) for c in cols])
 
@@ -124,48 +126,56 @@ def last_per_key(rows: DataFrame, order_by: str = "path") -> DataFrame:
             .select("task_uid", *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
+def upsert_rows(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """All ``updates``, and the rows of ``target`` whose ``key`` (compared ignoring case) they do not name."""
+    named = updates.select(ci_key(key).alias("updated_key"))
+    return target.join(named, ci_key(key) == F.col("updated_key"), "left_anti").unionByName(updates)
+
+
 def upsert_tasks(target: DataFrame, updates: DataFrame, now) -> DataFrame:
     """Insert new keys and replace matched keys (compared ignoring case).
 
     Every update row is written with ``sys_start_time = now``, even when
     nothing changed, as the database stamps every write.
     """
-    upd = updates.select(*TASK_COLUMNS)
-    keep = (target.withColumn("task_key", ci_key("task_uid"))
-            .join(upd.select(ci_key("task_uid").alias("task_key")), "task_key", "left_anti")
-            .select(*TASK_COLUMNS, "sys_start_time", "sys_end_time"))
-    new = upd.select(*TASK_COLUMNS, _ts(now).alias("sys_start_time"), end_of_time().alias("sys_end_time"))
-    return keep.unionByName(new)
+    new = updates.select(*TASK_COLUMNS, _ts(now).alias("sys_start_time"), end_of_time().alias("sys_end_time"))
+    return upsert_rows(target.select(*new.columns), new, "task_uid")
 
 
 def diff_tasks(source: DataFrame, dest: DataFrame, case_sensitive: bool = False) -> DataFrame:
+    """``diff_rows`` over the 11 task columns; texts ignore case unless ``case_sensitive``."""
+    return diff_rows(source, dest, "task_uid", TASK_COLUMNS, [] if case_sensitive else TASK_TEXT_COLUMNS)
+
+
+def diff_rows(source: DataFrame, dest: DataFrame, key: str, columns: Sequence[str],
+              ignore_case: Sequence[str] = ()) -> DataFrame:
     """Label each key ``Add``, ``Update``, ``NoChange`` or ``Remove``.
 
-    Both sides must hold one row per ``task_uid`` (already conformed).  All 11
-    fields compare null-safely; texts ignore case unless ``case_sensitive``.
+    Both sides must hold one row per ``key``, which is one of ``columns``.  All
+    ``columns`` compare null-safely, those in ``ignore_case`` ignoring case.
     Remove rows carry the destination's values, the others the source's.  A
     shuffled full outer join on the key, so both sides may be large.
     """
-    s = source.select(*TASK_COLUMNS).alias("s")
-    d = dest.select(*TASK_COLUMNS).alias("d")
-    joined = s.join(d, F.col("s.task_uid") == F.col("d.task_uid"), "full_outer")
+    s = source.select(*columns).alias("s")
+    d = dest.select(*columns).alias("d")
+    joined = s.join(d, F.col(f"s.{key}") == F.col(f"d.{key}"), "full_outer")
 
     def same(c: str) -> Column:
         a, b = F.col(f"s.{c}"), F.col(f"d.{c}")
-        if c in TASK_TEXT_COLUMNS and not case_sensitive:
+        if c in ignore_case:
             a, b = F.lower(a), F.lower(b)
         return a.eqNullSafe(b)
 
     equal = F.lit(True)
-    for c in TASK_COLUMNS:
+    for c in columns:
         equal = equal & same(c)
-    change = (F.when(F.col("d.task_uid").isNull(), "Add")
-              .when(F.col("s.task_uid").isNull(), "Remove")
+    change = (F.when(F.col(f"d.{key}").isNull(), "Add")
+              .when(F.col(f"s.{key}").isNull(), "Remove")
               .when(equal, "NoChange").otherwise("Update"))
-    removed = F.col("s.task_uid").isNull()
+    removed = F.col(f"s.{key}").isNull()
     return joined.select(change.alias("change_type"),
                          *[F.when(removed, F.col(f"d.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-                           for c in TASK_COLUMNS])
+                           for c in columns])
 
 
 def change_counts(diff: DataFrame) -> DataFrame:

@@ -96,7 +96,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
+    """The path for Python's file functions, without a ``file:`` scheme.
+
+    A path of any other scheme is refused: it names no folder that the executors mount.
+    """
+    scheme = path.partition(":")[0] if "://" in path else ""
+    if scheme not in ("", "file"):
+        raise ValueError(f"not a mounted folder: {path}")
     if path.startswith("file://"):
         return path[len("file://"):]
     if path.startswith("file:"):

@@ -27,16 +27,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_task_table(spark: SparkSession, path: str, task_uid: str | None = None,
+def read_task_table(spark: SparkSession, source: str | DataFrame, task_uid: str | None = None,
                     with_period: bool = False) -> DataFrame:
-    """Scan a stored task table at ``path``, soft-deleted tasks included.
+    """Scan a task table, soft-deleted tasks included.
 
+    ``source`` is the path of a parquet table or any DataFrame with its
+    columns, such as ``spark.table(name)`` for a table of the catalog.
     Returns the 11 business columns, plus ``sys_start_time`` and
     ``sys_end_time`` with ``with_period``.  With ``task_uid`` only that task
     is returned, its uid compared ignoring case and surrounding blanks.  Only
     the selected columns are read from the files.
     """
-    tasks = spark.read.parquet(path)
+    tasks = source if isinstance(source, DataFrame) else spark.read.parquet(source)
     if task_uid is not None:
         tasks = tasks.where(ci_key("task_uid") == F.lit(task_uid.strip().lower()))
     return tasks.select(*(TASK_TABLE_COLUMNS if with_period else TASK_COLUMNS))

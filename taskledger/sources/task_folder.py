@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,25 +159,28 @@ def write_task_documents(tasks: DataFrame, folder: str, removes: DataFrame | Non
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy every file below ``source`` to ``target``, keeping relative paths.
 
-    The files are read and written by the executors, so the copy is
-    parallel.  Spark's file source skips empty files and names starting with
-    ``_`` or ``.``, so those are not copied.
+    The executors copy the files; only their names are listed by the driver,
+    since Spark's file source would skip empty files and names starting with
+    ``_`` or ``.``.  Checksum files (``.NAME.crc``) are left out, as they
+    would no longer fit a document that is rewritten in the copy.
     """
-    src = local_path(source).rstrip("/") + "/"
-    dst = local_path(target)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
-             .select(F.regexp_replace("path", "^file:(//)?", "").alias("path"), "content"))
+    src, dst = local_path(source), local_path(target)
 
-    def write(rows):
+    def stop(error: OSError) -> None:
+        raise error
+
+    names = [(os.path.relpath(os.path.join(folder, name), src),)
+             for folder, _, files in os.walk(src, onerror=stop) for name in files
+             if not (name.startswith(".") and name.endswith(".crc"))]
+
+    def copy(rows):
         for row in rows:
-            rel = row["path"][len(src):] if row["path"].startswith(src) else os.path.basename(row["path"])
-            dest = os.path.join(dst, rel)
+            dest = os.path.join(dst, row["name"])
             os.makedirs(os.path.dirname(dest), exist_ok=True)
-            with open(dest, "wb") as fh:
-                fh.write(row["content"])
+            shutil.copyfile(os.path.join(src, row["name"]), dest)
 
     os.makedirs(dst, exist_ok=True)
-    files.foreachPartition(write)
+    spark.createDataFrame(names, "name string").foreachPartition(copy)
 
 
 def file_names(listing: DataFrame) -> DataFrame:

@@ -209,3 +209,13 @@ def test_rejected_rename_keeps_its_old_name_from_others(spark):
     outcome, table = sync.folder_to_table(changes.diff_tasks(folder, stored), stored, T1)
     assert sorted(r["identifier"] for r in table.collect()) == ["x", "y", "z"]
     assert {r["task_uid"] for r in outcome.where("not applied").collect()} == {UID_A, UID_C, uid_d}
+
+
+def test_diff_and_upsert_of_other_tables(spark):
+    old = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("c", 3, "z")], "name string, size int, note string")
+    new = spark.createDataFrame([("a", 1, "X"), ("b", 5, "y"), ("d", 4, None)], "name string, size int, note string")
+    diff = changes.diff_rows(new, old, "name", ["name", "size", "note"], ignore_case=["note"])
+    assert {(r["name"], r["change_type"]) for r in diff.collect()} == {
+        ("a", "NoChange"), ("b", "Update"), ("c", "Remove"), ("d", "Add")}
+    merged = changes.upsert_rows(old, new.where("name <> 'a'"), "name")
+    assert sorted(tuple(r)[:2] for r in merged.collect()) == [("a", 1), ("b", 5), ("c", 3), ("d", 4)]

@@ -7,14 +7,16 @@ import json
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from taskledger.operators import quality
 from taskledger.plans import stores
 from taskledger.schema import TASK_COLUMNS
+from taskledger.session import local_path
 from taskledger.sources import execution_log
 from taskledger.sources.tables import read_task_table
-from taskledger.sources.task_folder import list_document_files, read_task_folder, write_task_documents
+from taskledger.sources.task_folder import copy_folder, list_document_files, read_task_folder, write_task_documents
 
 from task_builders import UID_A, UID_B, UID_C, task_row, tasks_df
 
@@ -138,3 +140,26 @@ def test_read_task_table_by_key_and_period(spark, scratch):
     assert one.columns == TASK_COLUMNS
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "sys_end_time" not in plan
+    assert read_task_table(spark, spark.read.parquet(path), with_period=True).collect() == everything.collect()
+
+
+def test_folder_copy_holds_every_file(spark, scratch):
+    files = {"a.task.json": "{}", "empty.json": "", "_notes.txt": "x", ".hidden": "y", "archive/b.task.json": "é"}
+    source, target = os.path.join(scratch, "source"), os.path.join(scratch, "target")
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(source, name)), exist_ok=True)
+        with open(os.path.join(source, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    copy_folder(spark, source, target)
+    copied = {}
+    for folder, _, names in os.walk(target):
+        for name in names:
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                copied[os.path.relpath(os.path.join(folder, name), target)] = fh.read()
+    assert copied == files
+
+
+def test_folder_outside_mounted_storage_is_refused():
+    assert local_path("file:///data/tasks") == local_path("file:/data/tasks") == "/data/tasks"
+    with pytest.raises(ValueError, match="not a mounted folder"):
+        local_path("hdfs://store/tasks")

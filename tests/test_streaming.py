@@ -71,6 +71,23 @@ def test_execution_log_stream_equals_batch(spark, scratch):
     assert _rows(spark.read.parquet(sink), EXECUTION_COLUMNS) == _rows(batch, EXECUTION_COLUMNS)
 
 
+def test_finish_after_the_longest_runtime_leaves_a_run_open(spark, scratch):
+    hour = 3600
+    events = [
+        (1, UID_A, "start", at(0), None, None, at(0)),
+        (1, UID_A, "start", at(5 * hour), None, None, at(5 * hour)),
+        (1, UID_A, "finish", at(10 * hour), 547, "constraint", at(10 * hour)),
+        (2, UID_A, "start", at(0), None, None, at(0)),
+        (2, UID_A, "finish", at(6 * hour), None, None, at(6 * hour)),
+        (-1, None, "heartbeat", at(48 * hour), None, None, at(48 * hour)),
+    ]
+    source, sink, ckpt = (os.path.join(scratch, x) for x in ("in", "log", "ckpt"))
+    _append(spark, events, EVENT_SCHEMA, source)
+    run_log.start_execution_log(run_log.read_run_event_stream(spark, source), sink, ckpt).awaitTermination()
+    assert _rows(spark.read.parquet(sink), ["execution_id", "end_date_time", "is_error", "result_message"]) == [
+        (1, None, False, None), (2, at(6 * hour), False, None)]
+
+
 def test_failure_alert_stream_reports_each_run_once(spark, scratch):
     tasks = tasks_df(spark, [task_row(UID_A, notify_level="Always"), task_row(UID_B, notify_level="OnSuccess")])
     events = _events()
