@@ -39,19 +39,16 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             chunks = text.replace("\n", " ").split(" ")
-            distinct = set(chunks)
             if len(self.known) > REMEMBERED_CHUNKS:
                 self.known, self.older = {}, self.known
-            new = []
-            for chunk in distinct:
-                if chunk not in self.known:
-                    if chunk in self.older:
-                        self.known[chunk] = self.older[chunk]
-                    else:
-                        new.append(chunk)
+            missing = set(chunks).difference(self.known)
+            new = list(missing.difference(self.older))
+            for chunk in missing.difference(new):
+                self.known[chunk] = self.older[chunk]
             if new:
                 for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[chunk] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+                    ids = found.ids
+                    self.known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
             yield b"".join(map(self.known.__getitem__, chunks))
 
 
