@@ -23,6 +23,8 @@ LONGEST_PIECE = 8
 UNKNOWN = 0
 # Scores of this many words are remembered by a task before it starts afresh.
 REMEMBERED_WORDS = 300_000
+# New words whose segmentations are summed at once.
+LATTICE_WORDS = 1000
 # Characters of text held as words at once; a longer text is split whole.
 BLOCK_CHARACTERS = 1 << 20
 UNDETERMINED = "und"
@@ -188,8 +190,8 @@ def identify_language(text: str, model: LanguageModel) -> Column:
                     known, scores = {}, scores[:0]
                 new = [word for word in {word for words in split for word in words} if word not in known]
                 added = [scores]
-                for at in range(0, len(new), 5000):
-                    lattice = Lattice(new[at:at + 5000], pieces)
+                for at in range(0, len(new), LATTICE_WORDS):
+                    lattice = Lattice(new[at:at + LATTICE_WORDS], pieces)
                     sums = lattice.forward(probability[lattice.piece])
                     added.append(np.log(sums[np.arange(len(lattice.lengths)), lattice.lengths]))
                 known.update(zip(new, range(len(known), len(known) + len(new))))
