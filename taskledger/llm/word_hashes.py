@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at once; a longer text is hashed whole.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64) | np.uint64(1)
