@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from taskledger.llm.staging import staged
 from taskledger.llm.word_hashes import hashed_words, mix
 
-# Shares of all tokens.  At most 1 / share different words or pairs can reach one, so what is broadcast has
-# a fixed bound at any corpus size: 2**20 exact word counts, and the filter's n-grams.
-EXACT_SHARE, FILTER_SHARE = 2.0 ** -20, 2.0 ** -22
+# Every worker holds the words and pairs that make up at least this share of all tokens.  At most 1 / share can, so
+# what is broadcast has a fixed bound at any corpus size; all others are looked up in stored tables.
+FILTER_SHARE = 2.0 ** -22
 # Counts are stored as powers of this base times the least count stored.
 COUNT_BASE = 1.3
 LEVELS = 64
@@ -26,7 +26,6 @@ PROBES = 7
 # Added to a first word's count where its pairs are weighed, so that the words' own probabilities lead after rare words.
 CAUTION = 200
 END = mix(np.array([1], np.uint64))[0]
-MASS = np.uint64(0x5851F42D4C957F2D)
 # Word counts that a task gathers before it hands them on.
 GATHERED_WORDS = 2_000_000
 
@@ -143,107 +142,90 @@ def build_filter(grams: DataFrame, least_count: int) -> LogFrequencyFilter:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary``: all training words' hashes and exact counts; the rest fits into every worker."""
+    """Counts of frequent words and pairs, which fit into every worker, and ``rare``, a table of all others.
+
+    ``rare`` has ``gram`` (hash), ``n`` (a word's count, 0 for pairs) and ``gain`` (what it adds to a score).
+    """
 
-    vocabulary: DataFrame
     tokens: int
     words: int
-    exact_words: np.ndarray
-    exact_counts: np.ndarray
-    exact_from: int
+    frequent_words: np.ndarray
+    frequent_counts: np.ndarray
     filter: LogFrequencyFilter
-    rare_probability: float
+    rare: DataFrame
 
 
 def train(texts: DataFrame) -> LanguageModel:
     """Count all words and pairs of the one text column.
 
-    The filter holds words, pairs and, per first word, the sum of its pairs held, each with at least a
-    ``FILTER_SHARE`` of all tokens.  A pair is no more frequent than its rarer word, so only pairs of words
-    already held are counted; none that belongs in the filter is missed.
+    A pair is no more frequent than its rarer word, so the words of every pair in the filter have exact counts.
     """
-    vocabulary = staged(_count(texts, ["word"], lambda tokens: tokens), "vocabulary")
+    vocabulary = staged(_count(texts, ["gram"], lambda tokens: tokens), "vocabulary")
     tokens, words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    exact_from, least = (max(1, int(np.ceil(tokens * share))) for share in (EXACT_SHARE, FILTER_SHARE))
-    exact = vocabulary.where(F.col("n") >= exact_from).toPandas().sort_values("word")
-    held = vocabulary.where(F.col("n") >= least).select(F.col("word").alias("gram"), "n")
-    held_tokens, held_words = held.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = build_filter(held, least)
-
-    def pairs_of(found: np.ndarray) -> np.ndarray:
-        distinct, at = np.unique(found, return_inverse=True)
-        known = (frequent.counts(distinct) > 0)[at]
-        both = known & np.r_[True, known[:-1]]
-        return np.stack([_histories(found)[both], found[both]], 1)
-
-    pairs = staged(_count(texts, ["first", "word"], pairs_of).where(F.col("n") >= least), "word-pairs")
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, word = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(pair_hashes(first, word).view(np.int64)), batch.column(2)],
-                                             ["gram", "n"])
-
-    mass = (pairs.groupBy("first").agg(F.sum("n").alias("n"))
-            .select("first", F.lit(int(MASS)).alias("word"), "n"))
-    grams = held.unionByName(pairs.unionByName(mass).mapInArrow(hashed, "gram long, n long"))
-    rare = (tokens - held_tokens + words - held_words + 1) / (words - held_words + 1) / (tokens + words + 1)
-    return LanguageModel(vocabulary, tokens, words, exact["word"].to_numpy(np.int64), exact["n"].to_numpy(np.int64),
-                         exact_from, build_filter(staged(grams, "n-grams"), least), rare)
-
-
-def _log_probabilities(tokens: np.ndarray, words: np.ndarray, at: np.ndarray, model: dict) -> np.ndarray:
-    """log10 P(token | token before): pair counts, interpolated with the words' own probabilities."""
-    grams: LogFrequencyFilter = model["filter"]
-    count = grams.counts(words)
-    single = np.where(count > 0, (count + 1) / (model["tokens"] + model["words"] + 1), model["rare"])
-    end = grams.counts(np.array([END]))
-    mass = grams.counts(pair_hashes(words, np.full(len(words), MASS)))
-    mass_end = grams.counts(pair_hashes(np.array([END]), np.array([MASS])))
-    before, before_mass = np.r_[end, count[at][:-1]], np.r_[mass_end, mass[at][:-1]]
-    pairs, back = np.unique(pair_hashes(_histories(tokens), tokens), return_inverse=True)
-    pair = grams.counts(pairs)[back]
-    total = np.maximum(before, before_mass) + CAUTION
-    return np.log10(np.minimum(pair, before_mass) / total + (1 - before_mass / total) * single[at])
+    least = max(1, int(np.ceil(tokens * FILTER_SHARE)))
+    exact = vocabulary.where(F.col("n") >= least).toPandas().sort_values("gram")
+    pairs = staged(_count(texts, ["gram", "word"], lambda found: np.stack(
+        [pair_hashes(_histories(found), found), found], 1)), "word-pairs")
+    counts = vocabulary.select(F.col("gram").alias("word"), F.col("n").alias("of_word"))
+    frequent = F.broadcast(counts.where(F.col("of_word") >= least))
+    rare_words, rare_pairs = vocabulary.where(F.col("n") < least), pairs.where(F.col("n") < least)
+    # Only pairs that end in a rare word are shuffled to its count; no such word has many.
+    weighed = rare_pairs.join(frequent, "word").unionByName(
+        rare_pairs.join(frequent, "word", "left_anti").join(counts.where(F.col("of_word") < least), "word"))
+    rare = rare_words.select("gram", "n", (-F.log10(1 + F.col("n") / CAUTION)).alias("gain")).unionByName(
+        weighed.select("gram", F.lit(0).cast("long").alias("n"), F.log10(
+            1 + F.col("n") * F.lit((tokens + words + 1) / CAUTION) / (F.col("of_word") + 1)).alias("gain")))
+    return LanguageModel(tokens, words, exact["gram"].to_numpy(np.int64), exact["n"].to_numpy(np.int64),
+                         build_filter(pairs.where(F.col("n") >= least), least), rare)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``): log10 probabilities of its words and one end.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (exact counts, one
-    added to each) and ``score`` (the bigram model).  A null text counts as empty: one end token.  Words are
-    looked up in the counts that every worker has; the few others are joined to the whole vocabulary.
+    added to each) and ``score`` (the bigram model).  A null text counts as empty: one end token.
+
+    With P(word) as in ``base_score``, the bigram model is P(word | first) = (n(first, word) + CAUTION * P(word)) /
+    (n(first) + CAUTION).  Every token of a text is once a word and once the first of a pair, so ``score`` is
+    ``base_score`` plus one gain per pair, log10(1 + n(first, word) / CAUTION / P(word)), and one (negative)
+    per word, -log10(1 + n(word) / CAUTION).  Gains are summed in any order: those of frequent words and pairs from
+    the counts that every worker has, the others by a join with the stored table.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        {"filter": model.filter, "tokens": model.tokens, "words": model.words, "rare": model.rare_probability,
-         "exact": (model.exact_words, model.exact_counts)})
+    scale = model.tokens + model.words + 1
+    shared = docs.sparkSession.sparkContext.broadcast((model.filter, model.frequent_words, model.frequent_counts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, exact = shared.value["exact"]
+        grams, known, counts = shared.value
         for batch in batches:
             for first, tokens, bounds in _tokens(batch.column(1)):
                 words, at = np.unique(tokens, return_inverse=True)
-                place = np.searchsorted(known, words.view(np.int64))
-                place[place == len(known)] = 0
-                hit = known[place] == words.view(np.int64) if len(known) else np.zeros(len(words), bool)
-                count = np.where(hit, exact[place], 0) if len(known) else np.zeros(len(words))
-                rare = ~hit[at]
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (
-                    _log_probabilities(tokens, words, at, shared.value), np.log10(count + 1)[at], hit[at].astype(np.int64))]
-                others = pa.ListArray.from_arrays(np.r_[0, np.cumsum(rare)][bounds].astype(np.int32),
-                                                  pa.array(tokens[rare].view(np.int64)))
+                count = np.zeros(len(words))
+                if len(known):
+                    place = np.minimum(np.searchsorted(known, words.view(np.int64)), len(known) - 1)
+                    count = np.where(known[place] == words.view(np.int64), counts[place], 0)
+                count = count[at]
+                pairs = pair_hashes(_histories(tokens), tokens)
+                distinct, back = np.unique(pairs, return_inverse=True)
+                # The last token is an end, as is the one before the first.
+                pair = np.minimum(grams.counts(distinct)[back], np.minimum(count, np.roll(count, 1)))
+                gains = np.log10(1 + pair * (scale / CAUTION) / (count + 1)) - np.log10(1 + count / CAUTION)
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in (gains, np.log10(count + 1), (count > 0).astype(np.int64))]
+                both = np.stack([tokens, pairs], 1).ravel()
+                rare = np.stack([count == 0, pair == 0], 1).ravel()
+                others = pa.ListArray.from_arrays(np.r_[0, np.cumsum(rare)][2 * bounds].astype(np.int32),
+                                                  pa.array(both[rare].view(np.int64)))
                 rows = len(bounds) - 1
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, rows), pa.array(np.diff(bounds)), *map(pa.array, sums), others],
-                    ["doc_id", "n_tokens", "score", "logs", "hits", "others"])
+                    ["doc_id", "n_tokens", "gains", "logs", "hits", "others"])
 
     scored = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, n_tokens long, score double, logs double, hits long, others array<long>"), "scores")
+        score, "doc_id long, n_tokens long, gains double, logs double, hits long, others array<long>"), "scores")
     rows = scored.withColumn("row", F.monotonically_increasing_id())
-    rest = (rows.select("row", F.explode("others").alias("word"))
-            .join(model.vocabulary.where(F.col("n") < model.exact_from), "word")
-            .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more_logs"), F.count("*").alias("more_hits")))
+    rest = (rows.select("row", F.explode("others").alias("gram")).join(model.rare, "gram")
+            .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more_logs"), F.sum("gain").alias("more_gains"),
+                                F.count_if(F.col("n") > 0).alias("more_hits")))
+    base = (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(scale))))
     return rows.drop("others").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
-         - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.words + 1)))).alias("base_score"), "score")
+        base.alias("base_score"), (base + F.col("gains") + F.coalesce("more_gains", F.lit(0.0))).alias("score"))

@@ -131,6 +131,21 @@ def test_scores_use_exact_counts_and_favour_seen_text(spark):
     assert got[0]["score"] > got[0]["base_score"]
 
 
+def test_rare_words_and_pairs_count_in_scores(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FILTER_SHARE", 0.1)
+    texts = ["the cat sat", "the dog sat down", "the cat ran", "a cat sat", "the the the"]
+    model = language_model.train(docs_df(spark, texts).select("text"))
+    tokens = [[None, *t.split(), None] for t in [*texts, "the dog ran up"]]
+    words = Counter(w for t in tokens[:5] for w in t[1:])
+    pairs = Counter(p for t in tokens[:5] for p in itertools.pairwise(t))
+    size, caution = sum(words.values()) + len(words) + 1, language_model.CAUTION
+    got = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs_df(spark, [*texts, "the dog ran up"]), model).collect()}
+    for doc_id, text in enumerate(tokens):
+        exact = sum(np.log10((pairs[a, b] + caution * (words[b] + 1) / size) / (words[a] + caution))
+                    for a, b in itertools.pairwise(text))
+        assert got[doc_id] == pytest.approx(exact, abs=0.01)
+
+
 def test_held_out_languages_are_recognised(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text", "lang")
     model = language_id.train_language_model(docs.where("doc_id % 2 = 0"), jobs.tokenizer_file("piece_bpe_32k.model"))
