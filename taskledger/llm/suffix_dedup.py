@@ -14,17 +14,14 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from taskledger.llm.staging import shuffle_partitions, staged
-from taskledger.llm.word_hashes import hashed_words, mix, shingle_hashes
+from taskledger.llm.word_hashes import hashed_words, shingle_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # The least length of a repeated passage, and how many of its words a retained suffix must begin with.
 PASSAGE_WORDS, KEY_WORDS = 50, 25
 # Of so many successive suffixes, the one with the smallest hash is retained.
 WINDOW = PASSAGE_WORDS - KEY_WORDS + 1
-# Words kept before a retained suffix and after its key; the next retained suffix is never farther.
-CONTEXT = PASSAGE_WORDS - KEY_WORDS
-SUFFIX = "gram long, after binary, before binary, doc_id long, row long, at int"
-SPAN = "start int, words int, removed boolean"
+SUFFIX = "passage long, doc_id long, row long, at int"
 SPANS = ArrayType(StructType().add("start", IntegerType()).add("words", IntegerType()))
 
 
@@ -64,94 +61,55 @@ def _keys(docs: DataFrame) -> DataFrame:
     return docs.select("row", "text").mapInArrow(keep, "row long, at int, gram long")
 
 
-def _with_context(docs: DataFrame) -> DataFrame:
-    """The retained suffixes at ``places``: key hash, and the hashes of the words after the key and, backwards, before it."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = np.arange(CONTEXT)
+def _suffixes(docs: DataFrame) -> DataFrame:
+    """Every suffix whose first ``PASSAGE_WORDS`` words may repeat, with their hash.
+
+    Equal passages have the same smallest key hash, so that of a repeated one is among the keys at ``places``.
+    """
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows, places = (batch.column(k).to_pylist() for k in (0, 1, 3))
+            ids, rows, places = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3).to_pylist()
             for chunk in hashed_words(batch.column(2)):
+                found = []
                 for n, (low, high) in enumerate(zip(chunk.bounds[:-1], chunk.bounds[1:]), chunk.first_row):
-                    words, at = chunk.hashes[low:high], np.array(places[n])
-                    # Beyond the text stand values that equal no others.
-                    edge = mix(np.arange(2 * CONTEXT, dtype=np.uint64) + np.uint64(rows[n] & 0xFFFFFFFFFFFF) * np.uint64(64))
-                    padded = np.concatenate([edge[:CONTEXT], words, edge[CONTEXT:]]).astype(">u4")
-                    after = padded[at[:, None] + CONTEXT + KEY_WORDS + reach]
-                    before = padded[at[:, None] + CONTEXT - 1 - reach]
-                    size = 4 * CONTEXT
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(shingle_hashes(words, KEY_WORDS)[at].view(np.int64)),
-                         *(pa.array([whole[i:i + size] for i in range(0, len(whole), size)], pa.binary())
-                           for whole in (after.tobytes(), before.tobytes())),
-                         pa.array(np.full(len(at), ids[n])), pa.array(np.full(len(at), rows[n])),
-                         pa.array(at.astype(np.int32))], ["gram", "after", "before", "doc_id", "row", "at"])
-
-    return docs.select("doc_id", "row", "text", "places").mapInArrow(cut, SUFFIX)
-
-
-def _common(a: bytes, b: bytes) -> int:
-    """Number of equal leading 32-bit words."""
-    return (32 * CONTEXT - (int.from_bytes(a) ^ int.from_bytes(b)).bit_length()) // 32
-
-
-class _Neighbours:
-    """Compares suffixes, given in order, with the earliest occurrence among those just before."""
-
-    def __init__(self) -> None:
-        self.kept: tuple | None = None
-        self.reach: tuple[int, int] | None = None
-        self.spans: list[tuple] = []
-        self.ends: list[tuple] = []
-
-    def _span(self, suffix: tuple, left: int, right: int, removed: bool) -> None:
-        self.spans.append((suffix[3], suffix[4], suffix[5] - left, left + KEY_WORDS + right, removed))
-
-    def retire(self) -> None:
-        """The kept suffix has no more neighbours; the first and the last kept may have some in other partitions."""
-        if self.kept:
-            if self.reach:
-                self._span(self.kept, *self.reach, False)
-            self.ends[1:] = [self.kept]  # the first stays, the last is replaced
-
-    def add(self, suffix: tuple) -> None:
-        if self.kept and suffix[0] == self.kept[0]:
-            right, left = _common(suffix[1], self.kept[1]), _common(suffix[2], self.kept[2])
-            if left + KEY_WORDS + right >= PASSAGE_WORDS:
-                if suffix[3::2] >= self.kept[3::2]:
-                    self._span(suffix, left, right, True)
-                    reach = self.reach or (0, 0)
-                    self.reach = max(reach[0], left), max(reach[1], right)
-                else:
-                    if self.reach:
-                        self._span(self.kept, *self.reach, False)
-                    self._span(self.kept, left, right, True)
-                    self.kept, self.reach = suffix, (left, right)
-                return
-        self.retire()
-        self.kept, self.reach = suffix, None
+                    words = chunk.hashes[low:high]
+                    keys = shingle_hashes(words, KEY_WORDS)
+                    at = np.flatnonzero(np.isin(_sliding(np.minimum, keys, WINDOW), keys[places[n]]))
+                    found.append((shingle_hashes(words, PASSAGE_WORDS)[at].view(np.int64), np.full(len(at), ids[n]),
+                                  np.full(len(at), rows[n]), at.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)],
+                                                 ["passage", "doc_id", "row", "at"])
+
+    return docs.select("doc_id", "row", "text", "places").mapInArrow(begin, SUFFIX)
 
 
 def _compare(suffixes: DataFrame) -> DataFrame:
-    """Spans of repeated passages from sorted partitions, and the suffixes to compare across their borders."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        run = _Neighbours()
-        names = ["doc_id", "row", "start", "words", "removed"]
+    """The suffixes in sorted partitions whose passage a neighbour shares; ``removed`` if the one before does.
+
+    The first and the last of each partition are returned too, with ``removed`` null: their other neighbours lie in
+    other partitions.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result(rows: np.ndarray, removed: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*map(pa.array, rows[:, :3].T), pa.array(rows[:, 3].astype(np.int32)), removed],
+                                              ["passage", "doc_id", "row", "at", "removed"])
+
+        last, shared, first = np.zeros((0, 4), np.int64), False, None
         for batch in batches:
-            for suffix in zip(*(column.to_pylist() for column in batch.columns)):
-                run.add(suffix)
-            yield pa.RecordBatch.from_pylist([{"span": dict(zip(names, s)), "end": None} for s in run.spans], schema)
-            run.spans.clear()
-        run.retire()
-        ends = [dict(zip(["gram", "after", "before", "doc_id", "row", "at"], s)) for s in dict.fromkeys(run.ends)]
-        yield pa.RecordBatch.from_pylist([{"span": dict(zip(names, s)), "end": None} for s in run.spans]
-                                         + [{"span": None, "end": e} for e in ends], schema)
-
-    schema = pa.schema([
-        ("span", pa.struct([("doc_id", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("words", pa.int32()),
-                            ("removed", pa.bool_())])),
-        ("end", pa.struct([("gram", pa.int64()), ("after", pa.binary()), ("before", pa.binary()), ("doc_id", pa.int64()),
-                           ("row", pa.int64()), ("at", pa.int32())]))])
-    return suffixes.mapInArrow(compare, f"span struct<doc_id long, row long, {SPAN}>, end struct<{SUFFIX}>")
+            rows = np.concatenate([last, np.stack([column.to_numpy() for column in batch.columns], 1).astype(np.int64)])
+            if len(rows):
+                first = rows[:1] if first is None else first
+                after = rows[1:, 0] == rows[:-1, 0]
+                before = np.r_[shared, after]
+                found = before[:-1] | after
+                yield result(rows[:-1][found], pa.array(before[:-1][found]))
+                last, shared = rows[-1:], before[-1]
+        if first is not None:
+            if shared:
+                yield result(last, pa.array([True]))
+            yield result(np.concatenate([first, last]), pa.nulls(2, pa.bool_()))
+
+    return suffixes.mapInArrow(compare, f"{SUFFIX}, removed boolean")
 
 
 def _row_key() -> Column:
@@ -160,17 +118,14 @@ def _row_key() -> Column:
 
 @pandas_udf(SPANS)
 def _merged(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Overlapping and touching spans joined, in order."""
+    """The passages that start at the given words, in order, overlapping and touching ones joined."""
     for column in batches:
         merged = []
-        for spans in column:
-            joined: list[list[int]] = []
-            for start, end in sorted((s["start"], s["start"] + s["words"]) for s in spans):
-                if joined and start <= joined[-1][1]:
-                    joined[-1][1] = max(joined[-1][1], end)
-                else:
-                    joined.append([start, end])
-            merged.append([{"start": a, "words": b - a} for a, b in joined])
+        for places in column:
+            at = np.unique(places)
+            gaps = np.flatnonzero(np.diff(at) > PASSAGE_WORDS)
+            starts, ends = (at[np.r_[0, gaps + 1]], at[np.r_[gaps, len(at) - 1]]) if len(at) else (at, at)
+            merged.append([{"start": int(a), "words": int(b - a) + PASSAGE_WORDS} for a, b in zip(starts, ends)])
         yield pd.Series(merged)
 
 
@@ -181,10 +136,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     that also occur in a document with a smaller id, or earlier in the same one), as arrays of ``start`` and
     ``words``, counted in words from 0.  Without its removals, the corpus keeps one copy of each passage.
 
-    Suffixes are retained at positions chosen by content, about one in 13.  Those whose 25-word key repeats are
-    sorted over the cluster, compared with their neighbours and extended both ways.  A passage that very many
-    documents share is spread over many tasks; what remains of it at their borders is compared at the end,
-    at most two suffixes per task.
+    Suffixes are retained at positions chosen by content, about one in 13, to find the 25-word keys that repeat.
+    All suffixes that begin with 50 words around such a key are then sorted over the cluster by these words' hash, so that
+    equal passages are neighbours whatever else shares a part of them.  A passage that very many documents share is
+    spread over many tasks; what remains of it at their borders is compared at the end, at most two suffixes per task.
 
     Null texts and texts of fewer than 50 words have no repeats.  Rows equal in id and text are one document.
     """
@@ -192,15 +147,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     keys = staged(_keys(texts), "suffix-keys")
     repeated = staged(keys.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "suffix-repeated")
     places = staged(keys.join(repeated, "gram").groupBy("row").agg(F.collect_set("at").alias("places")), "suffix-places")
-    suffixes = _with_context(texts.join(places, "row"))
-    order = ["gram", "after", "doc_id", "at"]
-    found = staged(_compare(suffixes.repartitionByRange(shuffle_partitions(docs), *order)
+    order = ["passage", "doc_id", "row", "at"]
+    found = staged(_compare(_suffixes(texts.join(places, "row")).repartitionByRange(shuffle_partitions(docs), *order)
                             .sortWithinPartitions(*order)), "suffix-neighbours")
-    borders = _compare(found.where("end is not null").select("end.*").coalesce(1).sortWithinPartitions(*order))
-    spans = found.unionByName(borders).where("span is not null").select("span.*")
-    return (spans.groupBy("doc_id", "row")
-            .agg(F.collect_set(F.struct("start", "words")).alias("repeats"),
-                 F.collect_set(F.when(F.col("removed"), F.struct("start", "words"))).alias("removals"))
+    borders = _compare(found.where("removed is null").drop("removed").distinct().coalesce(1).sortWithinPartitions(*order))
+    return (found.unionByName(borders).where("removed is not null").groupBy("doc_id", "row")
+            .agg(F.collect_list("at").alias("repeats"), F.collect_list(F.when(F.col("removed"), F.col("at"))).alias("removals"))
             .select("doc_id", "row", _merged("repeats").alias("repeats"), _merged("removals").alias("removals")))
 
 

@@ -97,6 +97,16 @@ def test_shared_passages_are_kept_once(spark):
     assert kept[30] is None and kept[31] == "few words"
 
 
+def test_repeats_are_found_around_a_very_common_line(spark):
+    line = words(45, 12)
+    leads = [words(7, 100 + n // 2) for n in range(16)] + [words(7, 200 + n) for n in range(150)]
+    rows = docs_df(spark, [" ".join(words(30, 400 + n) + lead + line + words(30, 600 + n)) for n, lead in enumerate(leads)])
+    found = {r["doc_id"]: r for r in suffix_dedup.repeated_passages(rows).collect()}
+    assert sorted(found) == list(range(16))
+    assert all([tuple(s) for s in r["repeats"]] == [(30, 52)] for r in found.values())
+    assert all(len(r["removals"]) == n % 2 for n, r in found.items())
+
+
 def test_every_passage_survives_somewhere(spark):
     rnd = random.Random(4)
     parts = [words(rnd.randrange(50, 90), 50 + n) for n in range(12)]
