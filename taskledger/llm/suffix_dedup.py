@@ -97,6 +97,8 @@ def _compare(suffixes: DataFrame) -> DataFrame:
         last, shared, first = np.zeros((0, 4), np.int64), False, None
         for batch in batches:
             rows = np.concatenate([last, np.stack([column.to_numpy() for column in batch.columns], 1).astype(np.int64)])
+            # Rows equal in id and text are one document.
+            rows = rows[np.r_[True, (rows[1:] != rows[:-1]).any(1)][:len(rows)]]
             if len(rows):
                 first = rows[:1] if first is None else first
                 after = rows[1:, 0] == rows[:-1, 0]
@@ -150,7 +152,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     order = ["passage", "doc_id", "row", "at"]
     found = staged(_compare(_suffixes(texts.join(places, "row")).repartitionByRange(shuffle_partitions(docs), *order)
                             .sortWithinPartitions(*order)), "suffix-neighbours")
-    borders = _compare(found.where("removed is null").drop("removed").distinct().coalesce(1).sortWithinPartitions(*order))
+    borders = _compare(found.where("removed is null").drop("removed").coalesce(1).sortWithinPartitions(*order))
     return (found.unionByName(borders).where("removed is not null").groupBy("doc_id", "row")
             .agg(F.collect_list("at").alias("repeats"), F.collect_list(F.when(F.col("removed"), F.col("at"))).alias("removals"))
             .select("doc_id", "row", _merged("repeats").alias("repeats"), _merged("removals").alias("removals")))

@@ -107,6 +107,14 @@ def test_repeats_are_found_around_a_very_common_line(spark):
     assert all(len(r["removals"]) == n % 2 for n, r in found.items())
 
 
+def test_repeated_rows_are_one_document(spark):
+    text, other = " ".join(words(80, 13)), " ".join(words(80, 14))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, other), (2, other), (3, other)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["repeats"], r["removals"]) for r in suffix_dedup.repeated_passages(rows).collect()}
+    assert found == {2: ([(0, 80)], []), 3: ([(0, 80)], [(0, 80)])}
+    assert sorted(map(tuple, suffix_dedup.remove_repeats(rows).collect())) == [(1, text)] * 2 + [(2, other)] * 2
+
+
 def test_every_passage_survives_somewhere(spark):
     rnd = random.Random(4)
     parts = [words(rnd.randrange(50, 90), 50 + n) for n in range(12)]
