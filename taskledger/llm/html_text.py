@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|template|noscript|iframe|svg|select)\b.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-z][^>]*+>", re.S | re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED_BY = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,24 +29,50 @@ ASIDE_NAMES = re.compile(
     r"footer|form|header|login|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|"
     r"replies|search|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_-])", re.I)
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(article|content|entry|main|post|story)(?:$|[\s_-]|body|text)", re.I)
-# Terminal capacity of what the markup states outright, against at most SHAPE_LIMIT from the text's shape.
-STATED, SHAPE_LIMIT = 8.0, 2.0
+# The most that names in the markup and the text's shape add to a block's cost; shape and edges together outweigh names.
+NAMED, SHAPE_LIMIT = 3.0, 2.0
 # Smoothness between successive blocks, and between those that also share a parent or a grandparent.
 ADJACENT, SIBLINGS, COUSINS = 0.4, 1.0, 0.5
 FEATURES = 6
 
 
+@dataclass
+class Label:
+    """What an element's name, class, id and role say about its text: the page's characters from ``start`` to ``end``."""
+
+    element: int
+    content: bool
+    afresh: bool
+    outer: Label | None
+    start: int
+    end: int | None = None
+    weight: float = 0.0
+
+    def weigh(self, size: int) -> None:
+        """Boilerplate stands beside the main text, so the more of a page's text beyond half it holds, the less that says."""
+        outer = self.outer.weight if self.outer else 0.0
+        if not self.content:
+            held = ((size if self.end is None else self.end) - self.start) / max(1, size)
+            self.weight = -NAMED * min(1.0, 2 - 2 * held)
+        else:
+            self.weight = NAMED if self.afresh or outer > -NAMED / 2 else outer
+
+
 @dataclass
 class Block:
     """A stretch of page text between block tags."""
 
     parent: int
     grandparent: int
-    stated: float
+    label: Label | None
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
+    @property
+    def named(self) -> float:
+        return self.label.weight if self.label else 0.0
+
     def shape(self) -> list[float]:
         """Features of the text alone: size, links, sentence marks and word lengths."""
         words, size = self.text.count(" ") + 1, max(1, len(self.text))
@@ -55,31 +81,43 @@ class Block:
                 float(self.text[-1:] in ".!?"), min(2.0, size / words / 6)]
 
 
-def _stated(tag: str, attributes: str, outer: float) -> float:
-    """What an element's name, class, id and role say about its text; boilerplate inside an article stays boilerplate."""
-    names = " ".join("".join(found) for found in NAMED.findall(attributes)) if attributes else ""
-    if tag in BOILERPLATE or ASIDE_NAMES.search(names):
-        return -STATED
-    if outer >= 0 and (tag in ARTICLE or ARTICLE_NAMES.search(names)):
-        return STATED
+def _label(tag: str, attributes: str, element: int, outer: Label | None, start: int) -> Label | None:
+    """The element's own label, or that of the elements around it."""
+    names = " ".join("".join(found) for found in NAMED_BY.findall(attributes)) if attributes else ""
+    aside = tag in BOILERPLATE or bool(ASIDE_NAMES.search(names))
+    if aside or tag in ARTICLE or ARTICLE_NAMES.search(names):
+        return Label(element, not aside, tag in ARTICLE, outer, start)
     return outer
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, character references decoded and white space collapsed."""
     blocks: list[Block] = []
-    opened: list[tuple[str, int, float]] = [("", 0, 0.0)]
-    block, links, at, serial = None, 0, 0, 0
+    labels: list[Label] = []
+    opened: list[tuple[str, int, Label | None]] = [("", 0, None)]
+    # Where in ``opened`` the elements stand that are not inline.
+    outer = [0]
+    block, links, at, serial, size = None, 0, 0, 0, 0
 
     def add(raw: str) -> None:
-        nonlocal block
+        nonlocal block, size
         if raw and (block or not raw.isspace()):
             if block is None:
-                outer = [x for x in opened if x[0] not in INLINE][-2:]
-                block = Block(outer[-1][1], outer[0][1], opened[-1][2])
+                block = Block(opened[outer[-1]][1], opened[outer[-2:][0]][1], opened[-1][2])
                 blocks.append(block)
             block.parts.append(raw)
             block.linked += len(raw) * (links > 0)
+            size += len(raw)
+
+    def close(depth: int) -> None:
+        nonlocal links
+        while len(opened) > depth:
+            name, element, label = opened.pop()
+            links -= name == "a"
+            if name not in INLINE:
+                outer.pop()
+            if label and label.element == element:
+                label.end = size
 
     for found in MARKUP.finditer(page):
         add(page[at:found.start()])
@@ -93,17 +131,22 @@ def page_blocks(page: str) -> list[Block]:
             block = None
         if closing:
             depth = next((n for n in range(len(opened) - 1, max(0, len(opened) - 64), -1) if opened[n][0] == tag), 0)
-            if depth and (tag not in INLINE or all(name in INLINE for name, _, _ in opened[depth:])):
-                links -= sum(name == "a" for name, _, _ in opened[depth:])
-                del opened[depth:]
+            if depth and (tag not in INLINE or outer[-1] < depth):
+                close(depth)
         elif tag not in VOID:
             if tag not in INLINE:
                 while opened[-1][0] in INLINE or opened[-1][0] == "p":
-                    links -= opened.pop()[0] == "a"
+                    close(len(opened) - 1)
+                outer.append(len(opened))
             serial += 1
-            opened.append((tag, serial, _stated(tag, attributes, opened[-1][2])))
+            label = _label(tag, attributes, serial, opened[-1][2], size)
+            if label and label.element == serial:
+                labels.append(label)
+            opened.append((tag, serial, label))
             links += tag == "a"
     add(page[at:])
+    for label in labels:
+        label.weigh(size)
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
     return [block for block in blocks if block.text]
@@ -171,7 +214,7 @@ def main_text(page: str, weights: np.ndarray) -> str:
     if not blocks:
         return ""
     shape = np.clip(np.array([block.shape() for block in blocks]) @ weights, -SHAPE_LIMIT, SHAPE_LIMIT)
-    costs = [block.stated + float(s) for block, s in zip(blocks, shape)]
+    costs = [block.named + float(s) for block, s in zip(blocks, shape)]
     edges, last = [], {}
     for i, block in enumerate(blocks):
         if i:
@@ -195,8 +238,8 @@ def train_block_classifier(pages: DataFrame, sample: int = 500) -> np.ndarray:
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            labelled = [(block.shape(), block.stated > 0) for page in batch["html"] for block in page_blocks(page)
-                        if block.stated]
+            labelled = [(block.shape(), block.named > 0) for page in batch["html"] for block in page_blocks(page)
+                        if abs(block.named) > NAMED / 2]
             if labelled:
                 yield pd.DataFrame({"shape": [np.round(s, 1).tolist() for s, _ in labelled],
                                     "content": [c for _, c in labelled]})

@@ -190,6 +190,19 @@ PAGES = {
 }
 
 
+# A made-up article, whose shape alone tells it from a menu.
+STORY = " ".join(["The river rose again last night, and the old bridge was closed; nobody was hurt."] * 6)
+
+
+@pytest.mark.parametrize("page", [
+    f"<body class='right-sidebar'><nav><a>Home</a></nav><div><p>{STORY}</p></div></body>",
+    f"<form id=aspnet><div class='menu'><a>Home</a></div><div><p>{STORY}</p></div></form>",
+    f"<div class='widget'><article><p>{STORY}</p></article></div><footer><a>Home</a></footer>"])
+def test_names_of_wrappers_do_not_hide_the_article(spark, data_root, page):
+    weights = html_text.train_block_classifier(spark.read.parquet(os.path.join(data_root, "sf0.001", "pages.parquet")))
+    assert html_text.main_text(page, weights) == STORY
+
+
 def test_articles_are_extracted(spark, data_root):
     pages = spark.createDataFrame([(n, page) for n, page in enumerate([*PAGES, None])], "page_id long, html string")
     weights = html_text.train_block_classifier(spark.read.parquet(os.path.join(data_root, "sf0.001", "pages.parquet")))
