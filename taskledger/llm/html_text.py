@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,6 +29,9 @@ ASIDE_NAMES = re.compile(
     r"footer|form|header|login|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|"
     r"replies|search|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_-])", re.I)
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(article|content|entry|main|post|story)(?:$|[\s_-]|body|text)", re.I)
+# Elements whose end tags may be left out: which of them end where one begins, and what they don't reach beyond.
+SIBLINGS_END = {"li": (("li",), ("ul", "ol", "menu")), "tr": (("tr",), ("table",)),
+                **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))), **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",)))}
 # The most that names in the markup and the text's shape add to a block's cost; shape and edges together outweigh names.
 NAMED, SHAPE_LIMIT = 3.0, 2.0
 # Smoothness between successive blocks, and between those that also share a parent or a grandparent.
@@ -95,7 +98,8 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     labels: list[Label] = []
     opened: list[tuple[str, int, Label | None]] = [("", 0, None)]
-    # Where in ``opened`` the elements stand that are not inline.
+    # Where in ``opened`` each name stands, and where all elements do that are not inline.
+    places: defaultdict[str, list[int]] = defaultdict(list)
     outer = [0]
     block, links, at, serial, size = None, 0, 0, 0, 0
 
@@ -113,12 +117,16 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal links
         while len(opened) > depth:
             name, element, label = opened.pop()
+            places[name].pop()
             links -= name == "a"
             if name not in INLINE:
                 outer.pop()
             if label and label.element == element:
                 label.end = size
 
+    def last(names: tuple[str, ...]) -> int:
+        return max((places[name][-1] for name in names if places[name]), default=0)
+
     for found in MARKUP.finditer(page):
         add(page[at:found.start()])
         at = found.end()
@@ -130,10 +138,14 @@ def page_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             block = None
         if closing:
-            depth = next((n for n in range(len(opened) - 1, max(0, len(opened) - 64), -1) if opened[n][0] == tag), 0)
+            depth = last((tag,))
             if depth and (tag not in INLINE or outer[-1] < depth):
                 close(depth)
         elif tag not in VOID:
+            if tag in SIBLINGS_END:
+                ended, within = map(last, SIBLINGS_END[tag])
+                if ended > within:
+                    close(ended)
             if tag not in INLINE:
                 while opened[-1][0] in INLINE or opened[-1][0] == "p":
                     close(len(opened) - 1)
@@ -142,6 +154,7 @@ def page_blocks(page: str) -> list[Block]:
             label = _label(tag, attributes, serial, opened[-1][2], size)
             if label and label.element == serial:
                 labels.append(label)
+            places[tag].append(len(opened))
             opened.append((tag, serial, label))
             links += tag == "a"
     add(page[at:])

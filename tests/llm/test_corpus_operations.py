@@ -203,6 +203,12 @@ def test_names_of_wrappers_do_not_hide_the_article(spark, data_root, page):
     assert html_text.main_text(page, weights) == STORY
 
 
+@pytest.mark.parametrize("menu", ["<ul>" + "<li><a>Item</a>" * 100 + "</ul>", "<table>" + "<tr><td><a>Item</a>" * 100 + "</table>",
+                                  "<dl>" + "<dt>Item<dd><a>More</a>" * 100 + "</dl>", "<div>" * 100 + "Item"])
+def test_long_menus_without_end_tags_end(menu):
+    assert html_text.main_text(f"<nav>{menu}</nav><p>{STORY}</p>", np.array([-1, 0.5, 0, 0, 0, 0])) == STORY
+
+
 def test_articles_are_extracted(spark, data_root):
     pages = spark.createDataFrame([(n, page) for n, page in enumerate([*PAGES, None])], "page_id long, html string")
     weights = html_text.train_block_classifier(spark.read.parquet(os.path.join(data_root, "sf0.001", "pages.parquet")))
