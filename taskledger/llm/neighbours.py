@@ -92,8 +92,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean distance in double precision;
     ties go to the smaller id.  A query's own id is no candidate.  Vectors that are null, zero, of another length
     than most or that hold null or non-finite values take no part.  Every vector is indexed; which lists are
-    probed follows from a sample, so a few neighbours may be missed.  Lists are cut into slices, so that one
-    that holds many equal vectors is searched by many tasks.
+    probed follows from a sample, so a few neighbours may be missed; a query whose lists hold too few vectors is
+    searched again in all lists.  Lists are cut into slices, so that one that holds many equal vectors is searched by
+    many tasks.
     """
     parts = F.col("embedding")
     sound = (F.coalesce(F.size(parts), F.lit(0)) > 0) & F.forall(
@@ -123,14 +124,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
                      "vector-lists")
     asked = staged(asked.mapInPandas(nearest_lists(lists.probes), schema), "vector-queries")
     slices = indexed.groupBy("list").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
-    query_slices = asked.count() // QUERY_SLICE + 1
-    left = (indexed.join(slices, "list").withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int"))
-            .select("vec_id", "embedding", "list", "slice",
-                    F.explode(F.sequence(F.lit(0), F.lit(query_slices - 1))).alias("part")))
-    right = (asked.select("vec_id", "embedding", F.explode("lists").alias("list"),
-                          F.pmod(F.xxhash64("vec_id"), F.lit(query_slices)).cast("int").alias("part"))
-             .join(slices, "list").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-             .drop("slices"))
 
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -142,9 +135,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
                 found.append(pd.DataFrame({"query_id": own, "vec_id": near, "score": apart}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    keys = ["list", "slice", "part"]
-    near = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
-            .applyInPandas(search, "query_id long, vec_id long, score double"))
+    def searched(asked: DataFrame, count: int) -> DataFrame:
+        query_slices = count // QUERY_SLICE + 1
+        left = (indexed.join(slices, "list").withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int"))
+                .select("vec_id", "embedding", "list", "slice",
+                        F.explode(F.sequence(F.lit(0), F.lit(query_slices - 1))).alias("part")))
+        right = (asked.select("vec_id", "embedding", F.explode("lists").alias("list"),
+                              F.pmod(F.xxhash64("vec_id"), F.lit(query_slices)).cast("int").alias("part"))
+                 .join(slices, "list").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+                 .drop("slices"))
+        keys = ["list", "slice", "part"]
+        return (left.groupBy(*keys).cogroup(right.groupBy(*keys))
+                .applyInPandas(search, "query_id long, vec_id long, score double"))
+
+    near = searched(asked, asked.count())
+    if lists.probes < len(lists.centres):
+        near = staged(near, "vector-neighbours")
+        filled = near.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= neighbours)
+        short = staged(asked.join(filled, "vec_id", "left_anti").select(
+            "vec_id", "embedding", F.sequence(F.lit(0), F.lit(len(lists.centres) - 1)).alias("lists")), "vector-queries")
+        if count := short.count():
+            near = (near.join(short.select(F.col("vec_id").alias("query_id")).distinct(), "query_id", "left_anti")
+                    .unionByName(searched(short, count)))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))

@@ -114,6 +114,18 @@ def test_neighbours_against_brute_force(spark):
     assert len(got) == 150 and found >= 0.9 * 150
 
 
+def test_small_distant_clusters_still_give_all_neighbours(spark):
+    stored = np.random.default_rng(8).standard_normal((2000, 32))
+    stored[:300] += 1000 * np.repeat(np.eye(32)[:30], 10, 0)
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(stored)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id < 300")).collect()
+    for query in range(300):
+        near = {r["rank"]: r["vec_id"] for r in got if r["query_id"] == query}
+        own = set(range(query // 10 * 10, query // 10 * 10 + 10)) - {query}
+        assert sorted(near) == list(range(1, 11)) and {near[rank] for rank in range(1, 10)} == own
+    assert len(got) == 3000
+
+
 def test_scores_use_exact_counts_and_favour_seen_text(spark):
     texts = ["the cat sat", "THE dog sat down", None, "the cat sat", ""] * 20
     docs = docs_df(spark, [*texts, "unseen words only"])
