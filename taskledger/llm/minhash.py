@@ -16,7 +16,8 @@ from taskledger.llm.staging import staged
 from taskledger.llm.word_hashes import hashed_words, shingle_hashes
 
 PERMUTATIONS = 128
-BANDS = 16
+# Bands of four values miss fewer than one in ten million pairs of similarity 0.8.
+BANDS = 32
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Shingles permuted at once.

@@ -83,6 +83,14 @@ def test_similar_documents_are_found_and_verified(spark):
     assert got == {0: 1.0, 3: 1.0, 1: pytest.approx(386 / 396)}
 
 
+def test_no_pair_just_above_the_threshold_is_missed(spark):
+    texts = [words(400, 1000 + n) for n in range(300)]
+    queries = docs_df(spark, [" ".join(text) for text in texts]).withColumnRenamed("doc_id", "query_id")
+    got = minhash.similar_documents(queries, docs_df(spark, [" ".join(text[:322]) for text in texts])).collect()
+    assert sorted((r["query_id"], r["doc_id"]) for r in got) == [(n, n) for n in range(300)]
+    assert all(r["similarity"] == pytest.approx(318 / 396) for r in got)
+
+
 def test_shared_passages_are_kept_once(spark):
     passage, short = words(70, 10), words(45, 11)
     own = [words(120, 20 + n) for n in range(30)]
