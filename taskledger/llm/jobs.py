@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskledger.llm import (html_text, language_id, language_model, mixing, neighbours, packing, sharding, simhash,
-                            suffix_dedup)
+from taskledger.llm import (html_text, importance, language_id, language_model, mixing, neighbours, packing, prefix_trie,
+                            sharding, simhash, suffix_dedup, toxicity)
 from taskledger.llm.staging import staged
 from taskledger.sources.tables import read_table
 
@@ -18,6 +18,8 @@ SIMHASH_WORDS, SIMHASH_DISTANCE = 3, 2
 MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS = (3, 1, 2), 1.5, 2
 SEQUENCE_TOKENS, END_TOKEN = 4096, 1
 SHARDS, ROW_OVERHEAD = 24, 8
+# Conversations in groups of so many share the opening of the group's first; a text with this score counts as toxic.
+SHARED_BY, TOXIC_SCORE = 20, 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -96,3 +98,26 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharding.balanced_shards(rows, "size", ["doc_id"], SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def index_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The trie of all conversations' common beginnings, to find what a prefix cache would save.
+
+    As in a service that reuses prompts, up to three opening turns come from the first conversation of the group.
+    """
+    conv_id = F.col("conv_id")
+    return prefix_trie.prefix_trie(read_table(spark, sf_dir, "conversations"), conv_id - conv_id % SHARED_BY,
+                                   F.crc32(conv_id.cast("string").cast("binary")) % 4)
+
+
+def resample_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark's texts."""
+    return importance.resample_by_importance(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity.train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(_remainder(4) != 2))
+    return docs.select("doc_id", (_remainder(4) == 2).alias("held_out"), toxicity.toxicity("text", model).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
