@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from taskledger.operators import runs
+from taskledger.streaming.batches import read_batches, start_batches, write_batch
 
 TRIGGER_SCHEMA = "trigger_id long, task_uid string, triggered_at timestamp_ntz, is_writable boolean"
 
@@ -22,15 +25,19 @@ def read_trigger_stream(spark: SparkSession, folder: str, files_per_batch: int |
     return reader.parquet(folder)
 
 
-def start_trigger_gate(triggers: DataFrame, tasks: DataFrame, sink: str, checkpoint: str,
+def start_trigger_gate(triggers: DataFrame, read_tasks: Callable[[], DataFrame], sink: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Label each arriving trigger as ``eligible_runs`` does and append ``(trigger_id, status)``.
 
-    A stateless stream-static join: each micro-batch joins its triggers with
-    the task flags.  The file sink and the checkpoint record every batch
-    once, so after a restart each trigger appears exactly once.
+    ``read_tasks`` is called for every micro-batch, so a task that is disabled stops running at once.  A
+    batch repeated after a failure replaces its own rows, so each trigger appears exactly once.
     """
-    writer = (runs.eligible_runs(triggers, tasks).writeStream.format("parquet")
-              .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(runs.eligible_runs(batch, read_tasks()), sink, batch_id)
+
+    return start_batches(triggers, each, checkpoint, available_now)
+
+
+def read_gated(spark: SparkSession, sink: str) -> DataFrame:
+    """The triggers labelled so far."""
+    return read_batches(spark, sink, "trigger_id long, status string")

@@ -33,13 +33,13 @@ def test_trigger_gate_stream_equals_batch(spark, scratch):
     rows = [(i, [UID_A, UID_B, UID_C, None][i % 4], at(i), i % 3 != 0) for i in range(12)]
     source, sink, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     _append(spark, rows[:6], trigger_gate.TRIGGER_SCHEMA, source)
-    trigger_gate.start_trigger_gate(trigger_gate.read_trigger_stream(spark, source), tasks, sink, ckpt) \
+    trigger_gate.start_trigger_gate(trigger_gate.read_trigger_stream(spark, source), lambda: tasks, sink, ckpt) \
         .awaitTermination()
     _append(spark, rows[6:], trigger_gate.TRIGGER_SCHEMA, source)
-    trigger_gate.start_trigger_gate(trigger_gate.read_trigger_stream(spark, source), tasks, sink, ckpt) \
+    trigger_gate.start_trigger_gate(trigger_gate.read_trigger_stream(spark, source), lambda: tasks, sink, ckpt) \
         .awaitTermination()
     batch = runs.eligible_runs(spark.createDataFrame(rows, trigger_gate.TRIGGER_SCHEMA), tasks)
-    assert _rows(spark.read.parquet(sink), ["trigger_id", "status"]) == _rows(batch, ["trigger_id", "status"])
+    assert _rows(trigger_gate.read_gated(spark, sink), ["trigger_id", "status"]) == _rows(batch, ["trigger_id", "status"])
 
 
 def _events():
@@ -68,7 +68,7 @@ def test_execution_log_stream_equals_batch(spark, scratch):
     for _ in range(2):
         run_log.start_execution_log(run_log.read_run_event_stream(spark, source), sink, ckpt).awaitTermination()
     batch = runs.build_execution_log(spark.createDataFrame(events, EVENT_SCHEMA))
-    assert _rows(spark.read.parquet(sink), EXECUTION_COLUMNS) == _rows(batch, EXECUTION_COLUMNS)
+    assert _rows(run_log.read_streamed_log(spark, sink), EXECUTION_COLUMNS) == _rows(batch, EXECUTION_COLUMNS)
 
 
 def test_finish_after_the_longest_runtime_leaves_a_run_open(spark, scratch):
@@ -84,21 +84,58 @@ def test_finish_after_the_longest_runtime_leaves_a_run_open(spark, scratch):
     source, sink, ckpt = (os.path.join(scratch, x) for x in ("in", "log", "ckpt"))
     _append(spark, events, EVENT_SCHEMA, source)
     run_log.start_execution_log(run_log.read_run_event_stream(spark, source), sink, ckpt).awaitTermination()
-    assert _rows(spark.read.parquet(sink), ["execution_id", "end_date_time", "is_error", "result_message"]) == [
+    assert _rows(run_log.read_streamed_log(spark, sink), ["execution_id", "end_date_time", "is_error", "result_message"]) == [
         (1, None, False, None), (2, at(6 * hour), False, None)]
 
 
-def test_failure_alert_stream_reports_each_run_once(spark, scratch):
-    tasks = tasks_df(spark, [task_row(UID_A, notify_level="Always"), task_row(UID_B, notify_level="OnSuccess")])
-    events = _events()
+def test_finished_runs_are_logged_while_others_run(spark, scratch):
+    hour = 3600
+    source, sink, ckpt = (os.path.join(scratch, x) for x in ("in", "log", "ckpt"))
+    parts = [
+        # Run 1's second finish arrives first; run 2 goes on.
+        [(1, UID_A, "start", at(0), None, None, at(0)), (2, UID_A, "start", at(60), None, None, at(60)),
+         (1, UID_A, "finish", at(hour), 547, "constraint", at(hour))],
+        [(1, UID_A, "finish", at(600), None, None, at(hour + 60)), (3, UID_B, "start", at(4 * hour), None, None, at(4 * hour))],
+        [(3, UID_B, "start", at(4 * hour), None, None, at(4 * hour)), (1, UID_A, "finish", at(5 * hour), None, None, at(5 * hour))],
+        [(4, UID_B, "start", at(9 * hour), None, None, at(9 * hour))],
+    ]
+    logged = []
+    for part in parts:
+        _append(spark, part, EVENT_SCHEMA, source)
+        run_log.start_execution_log(run_log.read_run_event_stream(spark, source), sink, ckpt).awaitTermination()
+        logged.append(_rows(run_log.read_streamed_log(spark, sink), ["execution_id", "end_date_time", "is_error"]))
+    assert logged == [[], [(1, at(600), False)], [(1, at(600), False)], [(1, at(600), False), (2, None, False)]]
+
+
+def test_a_repeated_batch_changes_nothing(spark, scratch):
+    events = spark.createDataFrame(_events() + [(-1, None, "heartbeat", at(86400), None, None, at(86400))], EVENT_SCHEMA)
+    for _ in range(2):
+        settled = run_log._settle_batch(spark, os.path.join(scratch, "runs"), events, 0, 60, 3600)
+        assert _rows(settled, ["execution_id"]) == [(1,), (2,), (3,), (4,)]
+
+
+def test_failure_alerts_are_sent_once_and_follow_the_task_table(spark, scratch):
+    tasks = [task_row(UID_A, notify_level="Always"), task_row(UID_B, notify_level="OnSuccess")]
+    table = {"now": tasks_df(spark, tasks)}
     source, sink, ckpt = (os.path.join(scratch, x) for x in ("in", "alerts", "ckpt"))
-    for part in (events[:3], events[3:6], events[6:]):
+    cols = ["execution_id", "channel", "recipient", "message"]
+
+    def send(part):
         _append(spark, part, EVENT_SCHEMA, source)
-        run_log.start_failure_alerts(run_log.read_run_event_stream(spark, source), tasks, sink, ckpt) \
+        run_log.start_failure_alerts(run_log.read_run_event_stream(spark, source), lambda: table["now"], sink, ckpt) \
             .awaitTermination()
-    batch = runs.route_notifications(runs.build_execution_log(spark.createDataFrame(events, EVENT_SCHEMA)), tasks)
-    cols = ["execution_id", "channel", "recipient", "message"]
-    assert _rows(spark.read.parquet(sink), cols) == _rows(batch, cols)
+        return _rows(run_log.read_alerts(spark, sink), cols)
+
+    events = _events()
+    send(events[:3])
+    first = send(events[3:] + [(-1, None, "heartbeat", at(86400), None, None, at(86400))])
+    batch = runs.route_notifications(runs.build_execution_log(spark.createDataFrame(events, EVENT_SCHEMA)), table["now"])
+    assert first == _rows(batch, cols)
+    table["now"] = tasks_df(spark, [task_row(UID_A, notify_operator="night-shift", notify_level="Never"), tasks[1]])
+    day = 86400
+    later = send([(9, UID_A, "start", at(day), None, None, at(day)), (9, UID_A, "finish", at(day + 5), 50000, "late", at(day + 5)),
+                  (-1, None, "heartbeat", at(2 * day), None, None, at(2 * day))])
+    assert sorted(set(later) - set(first)) == [(9, "email", "night-shift", "50000 - late")]
 
 
 def test_reconcile_stream_equals_batch(spark, scratch):

@@ -10,7 +10,8 @@ from taskledger.functions import is_json, is_json_object, json_map
 CASES = [
     ('{"a":1}', True, True), ('\n {"a":1} ', True, True), ('{"a":1,"a":2}', True, True), ("{}", True, True),
     ('{"a":1} junk', False, False), ('{"a":1}{"b":2}', False, False), ('{"a":1},{"b":2}', False, False),
-    ('{"a":', False, False), ("{'a':1}", False, False), ("[1, 2]", True, False), ("15", True, False),
+    ('{"a":NaN}', False, False), ('{"a":-Infinity}', False, False), ('{"a":"NaN","b":1.5}', True, True), ("NaN", False, False),
+    ("null\n", True, False), ('{"a":', False, False), ("{'a':1}", False, False), ("[1, 2]", True, False), ("15", True, False),
     ('"x"', True, False), ("null", True, False), ("", False, False), (None, False, False), ("plain text", False, False),
 ]
 
