@@ -7,7 +7,7 @@ import os
 
 from taskledger.operators import catalog, changes, runs
 from taskledger.streaming import reconcile, run_log, trigger_gate
-from taskledger.schema import EXECUTION_COLUMNS
+from taskledger.schema import EXECUTION_COLUMNS, TASK_COLUMNS
 
 from task_builders import UID_A, UID_B, UID_C, T0, operators_df, task_row, tasks_df
 
@@ -151,9 +151,8 @@ def test_reconcile_stream_equals_batch(spark, scratch):
         feed_rows.append(values + (op, T0 + dt.timedelta(hours=seq + 1), seq))
     jobs = spark.createDataFrame([], "job_id string, job_name string, description string, "
                                      "date_modified timestamp_ntz, replica string")
-    schedules = spark.createDataFrame([], "job_id string, schedule_id long")
     config = reconcile.ReconcileConfig(store=os.path.join(scratch, "store"), tasks=tasks, jobs=jobs,
-                                       job_schedules=schedules, operators=operators_df(spark), database="opsdb",
+                                       operators=operators_df(spark), database="opsdb",
                                        instance_id=INSTANCE, replicas=["replica-a"])
     source, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
     for part in (feed_rows[:2], feed_rows[2:]):
@@ -164,5 +163,30 @@ def test_reconcile_stream_equals_batch(spark, scratch):
     assert _rows(reconcile.current_tasks(spark, config.store), cols) == \
         _rows(changes.apply_change_feed(tasks, feed), cols)
     live = {r["task_uid"] for r in changes.apply_change_feed(tasks, feed).collect() if not r["is_deleted"]}
-    names = catalog.jobs_for_instance(reconcile.current_catalog(spark, config.store), INSTANCE)
+    names = catalog.jobs_for_instance(reconcile.current_catalog(spark, config), INSTANCE)
     assert {r["task_uid"] for r in names.collect()} == live
+
+
+def _change(seq, uid, op, **values):
+    row = task_row(uid, **values) if op == "upsert" else {"task_uid": uid}
+    return tuple(row.get(c) for c in TASK_COLUMNS) + (op, T0 + dt.timedelta(hours=seq + 1), seq)
+
+
+def test_a_batch_of_changes_touches_only_its_own_tasks(spark, scratch):
+    uids = [f"0b8e3c1a-6f2d-4c7e-9a41-2d5f8e7b1c{i:02d}" for i in range(30)]
+    tasks = tasks_df(spark, [task_row(u) for u in uids])
+    jobs = spark.createDataFrame([("J1", "other", "no scheduler job", T0, "replica-a")], reconcile.SCHEMAS["jobs"])
+    config = reconcile.ReconcileConfig(os.path.join(scratch, "store"), tasks, jobs, operators_df(spark), "opsdb", INSTANCE,
+                                       ["replica-a"], parts=16)
+    feed = [_change(0, uids[0], "upsert", identifier="new"), _change(1, uids[1], "upsert", identifier="gone"),
+            _change(2, uids[1], "delete"), _change(3, UID_C.replace("c03", "fff"), "delete")]
+    frames = [spark.createDataFrame(part, reconcile.CHANGE_SCHEMA) for part in (feed[:2], feed[2:], feed[:1])]
+    # A repeated batch, and in the end an old change that comes again.
+    written = [reconcile.process_batch(spark, config, frames[i], i) for i in (0, 1, 1, 2)]
+    assert all(1 <= len(parts) <= 2 for parts in written) and written[1] == written[2]
+    expected = changes.apply_change_feed(tasks, spark.createDataFrame(feed, reconcile.CHANGE_SCHEMA))
+    assert _rows(reconcile.current_tasks(spark, config.store), TASK_COLUMNS) == _rows(expected, TASK_COLUMNS)
+    actions = catalog.reconcile_job_catalog(expected, jobs, spark.createDataFrame([], "job_id string, schedule_id long"),
+                                            config.operators, INSTANCE, config.replicas)
+    whole = catalog.next_job_catalog(jobs, actions, expected, "opsdb", INSTANCE, T0 + dt.timedelta(hours=4))
+    assert _rows(reconcile.current_catalog(spark, config), whole.columns) == _rows(whole, whole.columns)
