@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from taskledger.functions import ci_key, guid_or_null, hhmmss_int, is_guid, is_json_object, md5_guid
 from taskledger.functions.json import STRICT_JSON
+from taskledger.functions.sql_calls import procedure_calls
 from taskledger.operators.quality import undeployable_tasks
 
 DESCRIPTION_SCHEMA = "instanceId string, taskUid string"
@@ -200,3 +201,15 @@ def duplicate_task_jobs(instance_jobs: DataFrame) -> DataFrame:
     return (instance_jobs.groupBy("replica", "task_uid")
             .agg(F.count(F.lit(1)).alias("job_count"), F.array_sort(F.collect_list("job_id")).alias("job_ids"))
             .where(F.col("job_count") >= 2))
+
+
+def procedure_callers(tasks: DataFrame) -> DataFrame:
+    """Which tasks call which stored procedure, and how often: ``(procedure, task_uid, identifier, is_enabled, calls)``.
+
+    Covers the commands of all tasks that are not deleted.  Only commands with the letters of a call reach Python.
+    """
+    calling = tasks.where(~F.col("is_deleted") & F.lower("command").contains("exec"))
+    calls = calling.select(ci_key("task_uid").alias("task_uid"), "identifier", "is_enabled",
+                           F.explode(procedure_calls("command")).alias("procedure"))
+    return (calls.groupBy("procedure", "task_uid", "identifier", "is_enabled").agg(F.count("*").alias("calls"))
+            .select("procedure", "task_uid", "identifier", "is_enabled", "calls"))

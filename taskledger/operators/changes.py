@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taskledger.functions import ci_key
 from taskledger.schema import END_OF_TIME, TASK_COLUMNS, TASK_TEXT_COLUMNS
@@ -26,9 +27,14 @@ def end_of_time() -> Column:
     return F.lit(END_OF_TIME).cast("timestamp_ntz")
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
+def row_key(rows: DataFrame, key: str) -> Column:
+    """The key of any table for comparisons: texts ignore case and surrounding blanks."""
+    return ci_key(key) if isinstance(rows.schema[key].dataType, T.StringType) else F.col(key)
+
+
+def distinct_changes(changes: DataFrame, key: str = "task_uid") -> DataFrame:
     """The change feed with replayed copies (same ``seq``) counted once and a normalised key."""
-    return changes.dropDuplicates(["seq"]).withColumn("task_key", ci_key("task_uid"))
+    return changes.dropDuplicates(["seq"]).withColumn("task_key", row_key(changes, key))
 
 
 def latest_task_changes(changes: DataFrame) -> DataFrame:
@@ -90,6 +96,50 @@ def apply_change_feed(tasks: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_latest_changes(tasks, latest_task_changes(changes))
 
 
+def _replayed(changes: DataFrame, until: Column | None = None) -> list[Column]:
+    """Aggregates per task over the changes up to ``until``: the last upsert, and the last change of any kind."""
+    order, kind = F.struct("change_ts", "seq"), F.lower(F.trim("op"))
+    counts = F.lit(True) if until is None else F.col("change_ts") <= until
+    values = F.struct(*[c for c in TASK_COLUMNS if c != "task_uid"])
+    return [F.max_by(values, F.when(counts & (kind == "upsert"), order)).alias("row"),
+            F.max(F.when(counts, F.struct("change_ts", "seq", kind.alias("op")))).alias("last")]
+
+
+def rollback_tasks(tasks: DataFrame, changes: DataFrame, at, now) -> DataFrame:
+    """Undo every change made to the task table after the instant ``at``.
+
+    ``changes`` are replayed over the snapshot ``tasks`` twice, in full and up to ``at``: an upsert replaces the
+    task's row and a delete marks the row it finds.  Returns one row per task of the full replay: ``action``, the
+    11 task columns and ``sys_start_time``.  ``restored`` tasks differed and take their old values, ``retired`` ones
+    did not exist at ``at`` and are marked deleted, so that their jobs get removed; both are stamped ``now``.  All
+    others are ``unchanged``.  Both replays come from one aggregation of the feed.
+    """
+    others = [c for c in TASK_COLUMNS if c != "task_uid"]
+    full, old = _replayed(changes), _replayed(changes, _ts(at))
+    replays = changes.groupBy(ci_key("task_uid").alias("task_uid")).agg(
+        F.struct(*full).alias("full"), F.struct(*old).alias("old"))
+    stored = tasks.select(ci_key("task_uid").alias("task_uid"), F.struct(*others).alias("stored"), F.col("sys_start_time").alias("since"))
+    both = stored.join(replays, "task_uid", "full_outer")
+
+    def state(replay: str) -> Column:
+        """The task's row after a replay, null if it has none."""
+        row, last = F.coalesce(F.col(f"{replay}.row"), F.col("stored")), F.col(f"{replay}.last")
+        deleted = F.when(last["op"] == "delete", F.lit(True)).otherwise(row["is_deleted"])
+        fields = [deleted.alias(c) if c == "is_deleted" else row[c].alias(c) for c in others]
+        return F.when(row.isNotNull(), F.struct(*fields))
+
+    both = both.select("task_uid", state("full").alias("now"), state("old").alias("then"),
+                       F.coalesce("full.last.change_ts", "since").alias("since")).where("now is not null")
+    action = (F.when(F.col("then").isNotNull() & ~F.col("then").eqNullSafe(F.col("now")), "restored")
+              .when(F.col("then").isNull() & ~F.coalesce("now.is_deleted", F.lit(False)), "retired").otherwise("unchanged"))
+    marked = both.withColumn("action", action)
+    restored, retired = F.col("action") == "restored", F.col("action") == "retired"
+    values = [F.when(restored, F.col(f"then.{c}")).otherwise(F.col(f"now.{c}")) for c in others]
+    values = [F.when(retired, F.lit(True)).otherwise(v) if c == "is_deleted" else v for c, v in zip(others, values)]
+    return marked.select("action", "task_uid", *[v.alias(c) for c, v in zip(others, values)],
+                         F.when(restored | retired, _ts(now)).otherwise(F.col("since")).alias("sys_start_time"))
+
+
 def delete_keys(changes: DataFrame) -> DataFrame:
     """Distinct keys named by the feed's deletes."""
     return (changes.where(F.lower(F.trim("op")) == "delete")
@@ -118,6 +168,12 @@ def delete_tasks(target: DataFrame, keys: DataFrame, soft: bool = False, now=Non
     return marked.select(*cols)
 
 
+def delete_rows(target: DataFrame, deleted: DataFrame, key: str) -> DataFrame:
+    """The rows of any table whose ``key`` is not among those of ``deleted``."""
+    gone = deleted.select(row_key(deleted, key).alias("deleted_key"))
+    return target.join(gone, row_key(target, key) == F.col("deleted_key"), "left_anti")
+
+
 def last_per_key(rows: DataFrame, order_by: str = "path") -> DataFrame:
     """One row per non-null ``task_uid``: the one with the highest ``order_by`` value."""
     cols = [c for c in rows.columns if c != "task_uid"]
@@ -128,8 +184,7 @@ def last_per_key(rows: DataFrame, order_by: str = "path") -> DataFrame:
 
 def upsert_rows(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """All ``updates``, and the rows of ``target`` whose ``key`` (compared ignoring case) they do not name."""
-    named = updates.select(ci_key(key).alias("updated_key"))
-    return target.join(named, ci_key(key) == F.col("updated_key"), "left_anti").unionByName(updates)
+    return delete_rows(target, updates, key).unionByName(updates)
 
 
 def upsert_tasks(target: DataFrame, updates: DataFrame, now) -> DataFrame:
@@ -178,6 +233,33 @@ def diff_rows(source: DataFrame, dest: DataFrame, key: str, columns: Sequence[st
                            for c in columns])
 
 
+def mirror_rows(source: DataFrame, dest: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """How ``dest`` changes when it mirrors ``source``: one row per ``key``, with ``change_type``, ``row`` and ``replaced``.
+
+    Both tables hold one row per key, with the same columns.  Keys in both are ``Update`` if one of the compared
+    ``columns`` differs (null equals null, texts ignore case), else ``NoChange``; the other columns never matter.
+    ``row`` is the source's whole row for ``Add`` and ``Update`` and the destination's for the others.  ``replaced`` is
+    what an ``Update`` or ``Remove`` takes out of the destination.
+    """
+    s = source.select(row_key(source, key).alias("new_key"), F.struct(*source.columns).alias("new"))
+    d = dest.select(row_key(dest, key).alias("old_key"), F.struct(*source.columns).alias("old"))
+
+    def same(c: str) -> Column:
+        a, b = F.col("new").getField(c), F.col("old").getField(c)
+        text = isinstance(source.schema[c].dataType, T.StringType)
+        return F.lower(a).eqNullSafe(F.lower(b)) if text else a.eqNullSafe(b)
+
+    equal = F.lit(True)
+    for c in columns:
+        equal = equal & same(c)
+    change = (F.when(F.col("old").isNull(), "Add").when(F.col("new").isNull(), "Remove")
+              .when(equal, "NoChange").otherwise("Update"))
+    labelled = s.join(d, F.col("new_key") == F.col("old_key"), "full_outer").withColumn("change_type", change)
+    return labelled.select(
+        "change_type", F.when(F.col("change_type").isin("Add", "Update"), F.col("new")).otherwise(F.col("old")).alias("row"),
+        F.when(F.col("change_type").isin("Update", "Remove"), F.col("old")).alias("replaced"))
+
+
 def change_counts(diff: DataFrame) -> DataFrame:
     """One row with the number of keys of each change type."""
     return diff.agg(F.count_if(F.col("change_type") == "Add").alias("adds"),

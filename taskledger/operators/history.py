@@ -7,6 +7,7 @@ one; the key's next change of either kind closes it, and a delete opens none.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,23 +46,24 @@ def next_change_time(changes: DataFrame, key: str = "task_key", bucket_seconds:
             .drop("_bucket", "_lead", "_next_first"))
 
 
-def build_task_history(changes: DataFrame) -> DataFrame:
-    """Task versions from an upsert / delete change feed.
+def build_history(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Row versions from an upsert / delete change feed of any table: ``key``, ``columns``, ``seq`` and the period.
 
-    Replayed copies (same ``seq``) count once; keys are uids trimmed and
-    lower-cased; an upsert equal to the previous one still makes a version,
-    and versions of zero length are kept.  Per key, versions never overlap.
+    Replayed copies (same ``seq``) count once; text keys are trimmed and lower-cased; an upsert equal to the
+    previous one still makes a version, and versions of zero length are kept.  Per key, versions never overlap.
     """
-    timed = next_change_time(distinct_changes(changes))
-    upserts = timed.where(F.lower(F.trim("op")) == "upsert")
-    return upserts.select(
-        F.col("task_key").alias("task_uid"),
-        *[c for c in TASK_COLUMNS if c != "task_uid"],
-        "seq",
+    timed = next_change_time(distinct_changes(changes, key))
+    return timed.where(F.lower(F.trim("op")) == "upsert").select(
+        F.col("task_key").alias(key), *[c for c in columns if c != key], "seq",
         F.col("change_ts").alias("sys_start_time"),
         F.coalesce(F.col("next_ts"), end_of_time()).alias("sys_end_time"))
 
 
+def build_task_history(changes: DataFrame) -> DataFrame:
+    """``build_history`` of the task table."""
+    return build_history(changes, "task_uid", TASK_COLUMNS)
+
+
 def tasks_as_of(versions: DataFrame, at, until=None) -> DataFrame:
     """The table as it stood at instant ``at``; zero-length versions are left out.
 

@@ -28,8 +28,11 @@ def _conformed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def folder_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Conformed folder tasks with a uid, one per uid: the file whose path sorts last."""
-    return changes.last_per_key(_conformed(spark, base_dir), "path")
+    """Conformed folder tasks with a uid, one per uid: the file whose path sorts last.
+
+    The conformed rows are stored, so that each document is parsed once whatever is done with them.
+    """
+    return changes.last_per_key(_conformed(spark, base_dir).checkpoint(), "path")
 
 
 def first_task_uid(spark: SparkSession, base_dir: str) -> str:

@@ -8,7 +8,9 @@ overwritten by the same job: next snapshots go to new locations.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from taskledger.schema import TASK_COLUMNS, TASK_TABLE_COLUMNS
 from taskledger.session import new_work_dir
 from taskledger.sources import execution_log
 from taskledger.sources import tables
+from taskledger.sources.batches import write_once
 from taskledger.sources.tables import read_table
 from taskledger.plans.documents import first_task_uid
 from taskledger.plans.documents import folder_updates as _folder_updates
@@ -114,7 +117,7 @@ class SyncResult:
 def _folder_side(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's top-level task documents, conformed, one per uid (the path sorting last)."""
     parsed = parse_task_documents(list_document_files(spark, folder, glob="*" + TASK_SUFFIX))
-    return changes.last_per_key(quality.conform_tasks(parsed), "path")
+    return changes.last_per_key(quality.conform_tasks(parsed).checkpoint(), "path")
 
 
 def sync_folder_into_table(spark: SparkSession, folder_tasks: DataFrame, tasks: DataFrame, now, target: str,
@@ -167,6 +170,27 @@ def sync_table_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
                        MIRROR_AT, f"{work}/next")
 
 
+def mirror_table(source: DataFrame, dest: DataFrame, key: str, columns: Sequence[str], target: str | None,
+                 history: str | None = None, now: str | None = None) -> DataFrame:
+    """Mirror any keyed table into another: its changes, as ``changes.mirror_rows`` labels them, one whole row each.
+
+    The mirrored table (all rows but the removed ones) is written to the new location ``target``; without one,
+    nothing is written.  The rows that it replaces or removes are appended to the table ``history``, with the change
+    and the instant ``now``.
+    """
+    labelled = changes.mirror_rows(source, dest, key, columns)
+    if target is None:
+        return labelled.select("change_type", "row.*")
+    spark = source.sparkSession
+    labelled = write_once(spark, f"{target}/changes", lambda: labelled)
+    if history:
+        # A job that is run again adds its history only once.
+        write_once(spark, f"{history}/run={hashlib.sha256(target.encode()).hexdigest()[:16]}", lambda: labelled.where(F.col("replaced").isNotNull()).select(
+            "change_type", changes._ts(now).alias("replaced_at"), "replaced.*"))
+    write_once(spark, f"{target}/rows", lambda: labelled.where("change_type <> 'Remove'").select("row.*"))
+    return labelled.select("change_type", "row.*")
+
+
 def sync_into_folder(spark: SparkSession, source: DataFrame, folder: str, work: str,
                      dry_run: bool = False) -> tuple[str, DataFrame]:
     """Mirror conformed source tasks (one per uid) into a copy of a task folder.
@@ -223,7 +247,8 @@ def sync_folder_to_folder_job(spark: SparkSession, source_folder: str, tasks: Da
 # Execution log
 
 
-def _new_log_table(spark: SparkSession) -> str:
+def new_log_table(spark: SparkSession) -> str:
+    """Name of an execution-log table that does not exist yet, in a database of its own."""
     database = f"taskledger_log_{uuid.uuid4().hex[:12]}"
     execution_log.create_log_database(spark, database, new_work_dir(spark, "log-db"))
     return f"{database}.executions"
@@ -231,7 +256,7 @@ def _new_log_table(spark: SparkSession) -> str:
 
 def write_execution_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The execution log appended to a new month-partitioned table, read back."""
-    table = _new_log_table(spark)
+    table = new_log_table(spark)
     execution_log.write_execution_log(read_table(spark, base_dir, "executions"), table)
     return execution_log.read_execution_log(spark, table)
 
@@ -242,7 +267,7 @@ WRITE_EXECUTION_LOG_SQL = ("select execution_id, task_uid, start_date_time, end_
 
 def read_execution_log_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """One month partition of the stored log; only that partition's files are scanned."""
-    table = _new_log_table(spark)
+    table = new_log_table(spark)
     execution_log.write_execution_log(read_table(spark, base_dir, "executions"), table)
     return execution_log.read_execution_log(spark, table, month=LOG_MONTH)
 
@@ -252,7 +277,7 @@ READ_EXECUTION_LOG_MONTH_SQL = f"select * from ({WRITE_EXECUTION_LOG_SQL}) where
 
 def rotate_log_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop the stored log's expired month partitions and report each month's rows and fate."""
-    table = _new_log_table(spark)
+    table = new_log_table(spark)
     execution_log.write_execution_log(read_table(spark, base_dir, "executions"), table)
     return execution_log.rotate_log_partitions(spark, table, ROTATE_AT, MONTHS_TO_KEEP)
 
@@ -266,7 +291,7 @@ from ({WRITE_EXECUTION_LOG_SQL}) group by 1
 
 def ingest_run_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole logging job: the stored log after folding in the week's run events."""
-    table = _new_log_table(spark)
+    table = new_log_table(spark)
     execution_log.write_execution_log(read_table(spark, base_dir, "executions"), table)
     execution_log.ingest_run_events(spark, table, read_table(spark, base_dir, "run_events"),
                                     new_work_dir(spark, "ingest"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from taskledger.operators import runs
-from taskledger.streaming.batches import read_batches, start_batches, write_batch
+from taskledger.sources.batches import read_batches, start_batches, write_batch
 
 TRIGGER_SCHEMA = "trigger_id long, task_uid string, triggered_at timestamp_ntz, is_writable boolean"
 

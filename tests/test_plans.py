@@ -10,10 +10,10 @@ import inspect
 
 import pytest
 
-from taskledger.plans import catalog, changes, documents, monitoring, runs
+from taskledger.plans import catalog, changes, documents, monitoring, reliability, runs
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "BroadcastNestedLoopJoin", "CartesianProduct"]
-MODULES = [catalog, changes, documents, monitoring, runs]
+MODULES = [catalog, changes, documents, monitoring, reliability, runs]
 # Jobs that act (write a store or repeat until stable) rather than declare one plan.
 ACTING = {"write_next_job_catalog", "reconcile_until_stable", "folder_updates", "first_task_uid"}
 
