@@ -203,6 +203,22 @@ def duplicate_task_jobs(instance_jobs: DataFrame) -> DataFrame:
             .where(F.col("job_count") >= 2))
 
 
+def retire_deleted_tasks(tasks: DataFrame, instance_jobs: DataFrame, reached: Sequence[str]) -> DataFrame:
+    """Per task marked deleted, how many of its jobs go and stay when only the replicas ``reached`` can be changed.
+
+    Returns ``(task_uid, identifier, jobs_removed, jobs_left, outcome)``.  A task with no job left is ``purged`` from
+    the task table; the others are ``waiting``, so no job is ever left without its task.
+    """
+    gone = F.col("replica").isin(list(reached))
+    jobs = instance_jobs.groupBy(ci_key("task_uid").alias("task_key")).agg(
+        F.count_if(gone).alias("removed"), F.count_if(~gone).alias("left"))
+    deleted = tasks.where(F.col("is_deleted")).select("task_uid", "identifier", ci_key("task_uid").alias("task_key"))
+    none = F.lit(0).cast("long")
+    return deleted.join(jobs, "task_key", "left").select(
+        "task_uid", "identifier", F.coalesce("removed", none).alias("jobs_removed"), F.coalesce("left", none).alias("jobs_left"),
+        F.when(F.coalesce("left", none) == 0, "purged").otherwise("waiting").alias("outcome"))
+
+
 def procedure_callers(tasks: DataFrame) -> DataFrame:
     """Which tasks call which stored procedure, and how often: ``(procedure, task_uid, identifier, is_enabled, calls)``.
 

@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 from taskledger.functions import ci_key
 from taskledger.operators import catalog, changes, documents, quality, sync
 from taskledger.plans import params
+from taskledger.plans.catalog import INSTANCE_JOBS_SQL
+from taskledger.plans.changes import APPLY_CHANGE_FEED_SQL
+from taskledger.plans.documents import LAST_PER_UID_SQL, TABLE_CONFORMED_SQL, folder_updates
 from taskledger.plans.runs import MONTHS_TO_KEEP, ROTATE_AT
 from taskledger.plans.stores import new_log_table
+from taskledger.schema import DOCUMENT_PROPERTIES, TASK_COLUMNS, TASK_TEXT_COLUMNS
 from taskledger.session import new_work_dir
 from taskledger.sources import execution_log
 from taskledger.sources.batches import write_once
 from taskledger.sources.tables import read_table, table_path
-from taskledger.sources.task_folder import in_folder, parse_task_documents
+from taskledger.sources.task_folder import in_folder, parse_task_documents, write_task_documents
 
+# Replicas that the clean-up after deleted tasks can change.
+REACHED_REPLICAS = ["replica-a", "replica-b"]
 ROLL_BACK_TO, ROLLED_BACK_AT = "2024-02-04 12:00:00", "2024-02-08 00:00:00"
 
 
@@ -138,6 +144,128 @@ group by 1, 2, 3
 """
 
 
+def merge_folder(spark: SparkSession, base: DataFrame, folder: DataFrame, table: DataFrame, now: str,
+                 target: str | None) -> DataFrame:
+    """Bring edited task documents back into a task table that changed since ``base``, as ``sync.merge_edits`` does.
+
+    Writes below ``target`` the ``merge``, the merged task table ``tasks`` without removed rows, and its ``violations`` of
+    the table's constraints.  Rows in which nothing changed keep their stamp; without ``target`` nothing is written.
+    """
+    merged = sync.merge_edits(quality.conform_table_tasks(base), folder, quality.conform_table_tasks(table))
+    if target is None:
+        return merged
+    merged = write_once(spark, f"{target}/merge", lambda: merged)
+    stamps = table.select(ci_key("task_uid").alias("task_uid"), "sys_start_time")
+    edited = F.col("outcome").isin("added", "updated") | F.col("sys_start_time").isNull()
+    tasks = write_once(spark, f"{target}/tasks", lambda: merged.where("outcome <> 'removed'").join(stamps, "task_uid", "left").select(
+        *TASK_COLUMNS, F.when(edited, changes._ts(now)).otherwise(F.col("sys_start_time")).alias("sys_start_time"),
+        changes.end_of_time().alias("sys_end_time")))
+    write_once(spark, f"{target}/violations", lambda: quality.check_task_constraints(tasks))
+    return merged
+
+
+def merge_task_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The task folder's edits merged with those that the change feed made to the table, conflicts shown."""
+    tasks = read_table(spark, base_dir, "tasks")
+    return merge_folder(spark, tasks, folder_updates(spark, base_dir),
+                        changes.apply_change_feed(tasks, read_table(spark, base_dir, "task_changes")), ROLLED_BACK_AT,
+                        new_work_dir(spark, "merge"))
+
+
+def _merge_sql() -> str:
+    fields = [c.strip() for c in _VALUES.split(",")]
+
+    def differ(a: str, b: str, c: str) -> str:
+        a, b = (f"lower({x}.{c})" if c in TASK_TEXT_COLUMNS else f"{x}.{c}" for x in (a, b))
+        return f"({a} is distinct from {b})"
+
+    takes = {c: f"(t.task_uid is null or f.task_uid is not null and {differ('f', 'b', c)} and not {differ('t', 'b', c)})" for c in fields}
+    conflicts = ", ".join(
+        f"case when f.task_uid is null and b.task_uid is not null and not t.is_deleted and {differ('t', 'b', c)} then '{c}' "
+        f"when f.task_uid is not null and t.task_uid is not null and {differ('f', 'b', c)} and {differ('t', 'b', c)} "
+        f"and {differ('f', 't', c)} then '{c}' end" for c in fields)
+    return f"""
+with b as ({TABLE_CONFORMED_SQL}), f as ({LAST_PER_UID_SQL}),
+t as ({TABLE_CONFORMED_SQL.replace("from tasks", f"from ({APPLY_CHANGE_FEED_SQL})")}),
+m as (select coalesce(f.task_uid, t.task_uid) as task_uid, list_filter([{conflicts}], lambda x: x is not null) as conflicts,
+             f.task_uid is null and b.task_uid is not null as gone, t.task_uid is null as added,
+             {" or ".join(f"({takes[c]} and {differ('f', 't', c)})" for c in fields)} as updated,
+             {", ".join(f"case when {takes[c]} then f.{c} else t.{c} end as {c}" for c in fields)}
+      from f full join t on f.task_uid = t.task_uid left join b on b.task_uid = coalesce(f.task_uid, t.task_uid))
+select task_uid, case when len(conflicts) > 0 then 'conflict' when gone then 'removed' when added then 'added'
+                      when updated then 'updated' else 'kept' end as outcome, conflicts, {_VALUES} from m
+"""
+
+
+MERGE_TASK_EDITS_SQL = _merge_sql()
+
+
+def retire_tasks(spark: SparkSession, tasks: DataFrame, jobs: DataFrame, job_schedules: DataFrame, instance_id: str,
+                 reached: Sequence[str], target: str | None) -> DataFrame:
+    """Remove the jobs of deleted tasks from the ``reached`` replicas, and the tasks that then have no job left.
+
+    Writes below ``target`` the ``report``, the next ``jobs``, ``job_schedules`` and ``tasks``, and the purged tasks as
+    ``history``.  Without ``target`` nothing is written.
+    """
+    owned = catalog.jobs_for_instance(jobs, instance_id)
+    report = catalog.retire_deleted_tasks(tasks, owned, reached)
+    if target is None:
+        return report
+    report = write_once(spark, f"{target}/report", lambda: report)
+    removed = (owned.where(F.col("replica").isin(list(reached)))
+               .join(report.select(ci_key("task_uid").alias("task_uid")), "task_uid", "left_semi"))
+    purged = report.where("outcome = 'purged'")
+    write_once(spark, f"{target}/history", lambda: tasks.join(purged.select("task_uid"), "task_uid", "left_semi"))
+    write_once(spark, f"{target}/jobs", lambda: changes.delete_rows(jobs, removed, "job_id"))
+    write_once(spark, f"{target}/job_schedules", lambda: changes.delete_rows(job_schedules, removed, "job_id"))
+    write_once(spark, f"{target}/tasks", lambda: changes.delete_rows(tasks, purged, "task_uid"))
+    return report
+
+
+def retire_deleted_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean up after deleted tasks on the replicas within reach, and say which tasks still wait."""
+    return retire_tasks(spark, *[read_table(spark, base_dir, name) for name in ("tasks", "jobs", "job_schedules")],
+                        params.INSTANCE_ID, REACHED_REPLICAS, new_work_dir(spark, "retire"))
+
+
+RETIRE_DELETED_TASKS_SQL = f"""
+select t.task_uid, t.identifier, count(*) filter (where j.replica in {tuple(REACHED_REPLICAS)}) as jobs_removed,
+       count(*) filter (where j.replica not in {tuple(REACHED_REPLICAS)}) as jobs_left,
+       case when jobs_left = 0 then 'purged' else 'waiting' end as outcome
+from tasks t left join ({INSTANCE_JOBS_SQL}) j on j.task_uid = lower(trim(t.task_uid)) where t.is_deleted group by 1, 2
+"""
+
+
+def upgrade_installation(spark: SparkSession, legacy_docs: DataFrame, operators: DataFrame, now: str, target: str, database: str,
+                         instance_id: str, replicas: Sequence[str]) -> DataFrame:
+    """Move first-version documents to a new installation: documents, task table and a job catalog for every replica.
+
+    Returns the report, one row per document, as ``documents.upgrade_outcomes`` gives it.  Below ``target``, ``documents``
+    holds each migrated task as a current document, ``tasks`` the new task table, inactive and undeployable tasks
+    included, and ``jobs`` one job per deployed task and replica.  A bad document never stops the others.
+    """
+    migrated = write_once(spark, f"{target}/migrated", lambda: documents.migrate_v1_tasks(legacy_docs))
+    every_property = F.array(*[F.lit(p.lower()) for p in DOCUMENT_PROPERTIES.values()])
+    conformed = quality.conform_tasks(migrated.withColumn("present", every_property))
+    report = write_once(spark, f"{target}/report", lambda: documents.upgrade_outcomes(migrated, conformed, operators))
+    current = conformed.join(report.where("outcome not in ('rejected', 'superseded')").select("path"), "path", "left_semi")
+    write_task_documents(current.select(*TASK_COLUMNS), f"{target}/documents")
+    valid = conformed.join(report.where("outcome in ('inactive', 'undeployable', 'deployed')").select("path"), "path", "left_semi")
+    tasks = write_once(spark, f"{target}/tasks", lambda: valid.select(
+        *TASK_COLUMNS, changes._ts(now).alias("sys_start_time"), changes.end_of_time().alias("sys_end_time")))
+    no_jobs = spark.createDataFrame([], "job_id string, job_name string, description string, date_modified timestamp_ntz, replica string")
+    no_schedules = spark.createDataFrame([], "job_id string, schedule_id long")
+    actions = catalog.reconcile_job_catalog(tasks, no_jobs, no_schedules, operators, instance_id, replicas)
+    write_once(spark, f"{target}/jobs", lambda: catalog.next_job_catalog(no_jobs, actions, tasks, database, instance_id, now))
+    return report
+
+
+def upgrade_v1_installation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole upgrade of a first-version installation, and how far each document got."""
+    return upgrade_installation(spark, read_table(spark, base_dir, "legacy_task_docs"), read_table(spark, base_dir, "operators"),
+                                params.SNAPSHOT_AT, new_work_dir(spark, "upgrade"), params.DATABASE, params.INSTANCE_ID,
+                                params.REPLICAS)
+
 
 def procedure_callers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which tasks call which stored procedure, to know what a change to the procedure affects."""

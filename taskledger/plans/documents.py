@@ -291,14 +291,14 @@ where c.task_uid is not null and c.identifier is not null
   and lower(trim(c.task_uid)) <> lower(trim(t.task_uid))
 """
 
-_LAST_PER_UID_SQL = f"""
+LAST_PER_UID_SQL = f"""
 select * exclude (rn) from (
   select *, row_number() over (partition by task_uid order by path desc) as rn
   from ({CONFORM_TASKS_SQL}) where task_uid is not null
 ) where rn = 1
 """
 
-_TABLE_CONFORMED_SQL = f"""
+TABLE_CONFORMED_SQL = f"""
 select lower(trim(task_uid)) as task_uid, identifier, command, {_time_sql('start_time')} as start_time,
   {_canonical_sql('frequency', ['Day', 'Hour', 'Minute', 'Second'])} as frequency,
   frequency_interval, notify_operator, is_notify_on_failure, is_enabled, is_deleted,
@@ -325,8 +325,8 @@ from ({source}) s full outer join ({dest}) d on s.task_uid = d.task_uid
 """
 
 
-DIFF_TASKS_SQL = _diff_sql(_LAST_PER_UID_SQL, _TABLE_CONFORMED_SQL)
-DIFF_TASKS_CASE_SENSITIVE_SQL = _diff_sql(_LAST_PER_UID_SQL, _TABLE_CONFORMED_SQL, case_sensitive=True)
+DIFF_TASKS_SQL = _diff_sql(LAST_PER_UID_SQL, TABLE_CONFORMED_SQL)
+DIFF_TASKS_CASE_SENSITIVE_SQL = _diff_sql(LAST_PER_UID_SQL, TABLE_CONFORMED_SQL, case_sensitive=True)
 
 DRY_RUN_SYNC_REPORT_SQL = f"""
 select count(*) filter (where change_type = 'Add') as adds,
@@ -337,7 +337,7 @@ from ({DIFF_TASKS_SQL})
 """
 
 UPSERT_TASKS_SQL = f"""
-with u as ({_LAST_PER_UID_SQL})
+with u as ({LAST_PER_UID_SQL})
 select * from tasks where lower(trim(task_uid)) not in (select lower(trim(task_uid)) from u)
 union all
 select {", ".join(TASK_COLUMNS)}, timestamp '2024-02-01 00:00:00' as sys_start_time,

@@ -116,6 +116,58 @@ def test_archive_survives_a_stop_before_the_drop(spark, scratch, monkeypatch):
     assert (archived()[2023, 1], archived()[2024, 1]) == ((6, 97.0), (1, 8.0))
 
 
+def _conformed(spark, *rows):
+    return tasks_df(spark, list(rows)).select(*TASK_COLUMNS)
+
+
+def test_merged_edits_keep_both_sides(spark, scratch):
+    uids = [f"0b8e3c1a-6f2d-4c7e-9a41-2d5f8e7b1c{i:02d}" for i in range(8)]
+    base = [task_row(u) for u in uids[:6]]
+    folder = [task_row(uids[0], command="EXEC dbo.DoWork;"), task_row(uids[1], command="new"), task_row(uids[2], command="new"),
+              task_row(uids[6], command="added")]
+    table = [task_row(uids[0], frequency_interval=9), task_row(uids[1], frequency_interval=9), task_row(uids[2], command="other"),
+             task_row(uids[3]), task_row(uids[4], command="other"), task_row(uids[5], command="other", is_deleted=True), task_row(uids[7])]
+    merged = deployment.merge_folder(spark, tasks_df(spark, base), _conformed(spark, *folder), tasks_df(spark, table), NOW, scratch)
+    found = {r["task_uid"]: (r["outcome"], r["conflicts"], r["command"], r["frequency_interval"]) for r in merged.collect()}
+    assert found == {
+        uids[0]: ("kept", [], "exec dbo.DoWork;", 9), uids[1]: ("updated", [], "new", 9), uids[2]: ("conflict", ["command"], "other", 5),
+        uids[3]: ("removed", [], "exec dbo.DoWork;", 5), uids[4]: ("conflict", ["command"], "other", 5),
+        uids[5]: ("removed", [], "other", 5), uids[6]: ("added", [], "added", 5), uids[7]: ("kept", [], "exec dbo.DoWork;", 5)}
+    written = {r["task_uid"]: r["sys_start_time"] for r in spark.read.parquet(f"{scratch}/tasks").collect()}
+    now = dt.datetime.fromisoformat(NOW)
+    assert written == {u: now if u in (uids[1], uids[6]) else T0 for u in uids if u not in (uids[3], uids[5])}
+
+
+def test_deleted_tasks_go_when_their_last_job_is_gone(spark, scratch):
+    tasks = tasks_df(spark, [task_row(UID_A.upper(), is_deleted=True), task_row(UID_B, is_deleted=True), task_row(UID_C)])
+    jobs = [(f"{uid[-2:]}{replica}", "n", json.dumps({"instanceId": INSTANCE, "taskUid": uid}), T0, replica)
+            for uid, replicas in ((UID_A, "aa"), (UID_B, "ac"), (UID_C, "a")) for replica in replicas]
+    jobs = [(f"{job[0]}{i}", *job[1:]) for i, job in enumerate(jobs)] + [("other", "n", None, T0, "a")]
+    jobs, schedules = spark.createDataFrame(jobs, JOBS), spark.createDataFrame([(j[0], i) for i, j in enumerate(jobs)], "job_id string, schedule_id long")
+    for name, expected in (("one", {(UID_A.upper(), 2, 0, "purged"), (UID_B, 1, 1, "waiting")}), ("two", {(UID_B, 0, 1, "waiting")})):
+        target = os.path.join(scratch, name)
+        report = deployment.retire_tasks(spark, tasks, jobs, schedules, INSTANCE, ["a", "b"], target)
+        assert {(r["task_uid"], r["jobs_removed"], r["jobs_left"], r["outcome"]) for r in report.collect()} == expected
+        tasks, jobs, schedules = (spark.read.parquet(f"{target}/{t}") for t in ("tasks", "jobs", "job_schedules"))
+        assert {r["job_id"] for r in jobs.collect()} == {r["job_id"] for r in schedules.collect()} == {"02c3", "03a4", "other"}
+        assert catalog.orphan_jobs(catalog.jobs_for_instance(jobs, INSTANCE), tasks).count() == 0
+
+
+def test_upgrade_says_how_far_each_document_got(spark, scratch):
+    whole = {"Identifier": "a", "TSQLCommand": "select 1;", "StartTime": "00:00", "FrequencyType": 2, "FrequencyInterval": 5,
+             "NotifyOnFailureOperator": "ops-team", "IsNotifyOnFailure": True, "IsEnabled": False, "IsDeleted": False, "NotifyLevelEventlog": 2}
+    documents = {"1": whole, "2": whole | {"Identifier": "A"}, "3": whole | {"Identifier": "twin"}, "4": whole | {"Identifier": "twin "},
+                 "5": whole | {"Identifier": "gone", "IsDeleted": True}, "6": whole | {"Identifier": "mute", "NotifyOnFailureOperator": "x"},
+                 "7": whole | {"Identifier": None}, "8": whole | {"Identifier": "b", "FrequencyType": 9}, "9": whole | {"Identifier": "c", "StartTime": "25:00"}}
+    listing = spark.createDataFrame([(path, json.dumps(d)) for path, d in documents.items()], "path string, content string")
+    report = deployment.upgrade_installation(spark, listing, operators_df(spark), NOW, scratch, "opsdb", INSTANCE, ["a", "b"])
+    assert {r["path"]: r["outcome"] for r in report.collect()} == {
+        "1": "superseded", "2": "deployed", "3": "invalid", "4": "invalid", "5": "inactive", "6": "undeployable", "7": "invalid",
+        "8": "rejected", "9": "invalid"}
+    assert {r["identifier"] for r in spark.read.parquet(f"{scratch}/tasks").collect()} == {"A", "gone", "mute"}
+    assert sorted((r["job_name"], r["replica"]) for r in spark.read.parquet(f"{scratch}/jobs").collect()) == [("opsdb-A", "a"), ("opsdb-A", "b")]
+
+
 def test_mirroring_any_table(spark, scratch):
     schema = "code string, size double, note string"
     source = spark.createDataFrame([("a", 1.0, "x"), ("b", None, "X"), ("C", 3.0, None), ("new", 4.0, None)], schema)
