@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def instant(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a text or ``datetime``; columns are left as they are."""
+    if isinstance(value, Column):
+        return value
+    return F.lit(value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)).cast("timestamp_ntz")
+
+
 def normalize_time(c) -> Column:
     """Time of day as ``HH:mm:ss`` (fraction dropped), or null when it is not a valid time."""
     t = F.trim(_col(c))

@@ -9,13 +9,12 @@ row per key, so a task with many jobs never fans out a join.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskledger.functions import ci_key, guid_or_null, hhmmss_int, is_guid, is_json_object, md5_guid
+from taskledger.functions import ci_key, guid_or_null, hhmmss_int, instant, is_guid, is_json_object, md5_guid
 from taskledger.functions.json import STRICT_JSON
 from taskledger.functions.sql_calls import procedure_calls
 from taskledger.operators.quality import undeployable_tasks
@@ -23,14 +22,6 @@ from taskledger.operators.quality import undeployable_tasks
 DESCRIPTION_SCHEMA = "instanceId string, taskUid string"
 
 
-def _ts(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.lit(str(value)).cast("timestamp_ntz")
-
-
 def jobs_for_instance(jobs: DataFrame, instance_id: str) -> DataFrame:
     """This instance's scheduler jobs: ``(job_id, task_uid, date_modified, replica)``.
 
@@ -103,7 +94,7 @@ def derive_job_specs(tasks: DataFrame, database: str, instance_id: str, now) ->
     description in JSON that ``jobs_for_instance`` reads back, and the coded
     daily schedule and notification settings of the job.
     """
-    now_ts = _ts(now)
+    now_ts = instant(now)
     level = F.lower(F.trim(F.col("notify_level")))
     freq = F.lower(F.trim(F.col("frequency")))
     uid = F.lower(F.trim(F.col("task_uid")))
@@ -186,7 +177,7 @@ def next_job_catalog(jobs: DataFrame, actions: DataFrame, tasks: DataFrame, data
              .join(specs, "task_uid", "inner")
              .select(new_job_id(F.col("replica"), instance_id, F.col("task_uid")).alias("job_id"),
                      F.col("s.job_name").alias("job_name"), F.col("s.description").alias("description"),
-                     _ts(now).alias("date_modified"), "replica"))
+                     instant(now).alias("date_modified"), "replica"))
     return kept.unionByName(added)
 
 

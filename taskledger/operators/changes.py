@@ -2,27 +2,18 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taskledger.functions import ci_key
+from taskledger.functions import ci_key, instant
 from taskledger.schema import END_OF_TIME, TASK_COLUMNS, TASK_TEXT_COLUMNS
 
 CHANGE_TYPES = ["Add", "Update", "NoChange", "Remove"]
 
 
-def _ts(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.lit(str(value)).cast("timestamp_ntz")
-
-
 def end_of_time() -> Column:
     return F.lit(END_OF_TIME).cast("timestamp_ntz")
 
@@ -115,7 +106,7 @@ def rollback_tasks(tasks: DataFrame, changes: DataFrame, at, now) -> DataFrame:
     others are ``unchanged``.  Both replays come from one aggregation of the feed.
     """
     others = [c for c in TASK_COLUMNS if c != "task_uid"]
-    full, old = _replayed(changes), _replayed(changes, _ts(at))
+    full, old = _replayed(changes), _replayed(changes, instant(at))
     replays = changes.groupBy(ci_key("task_uid").alias("task_uid")).agg(
         F.struct(*full).alias("full"), F.struct(*old).alias("old"))
     stored = tasks.select(ci_key("task_uid").alias("task_uid"), F.struct(*others).alias("stored"), F.col("sys_start_time").alias("since"))
@@ -137,7 +128,7 @@ def rollback_tasks(tasks: DataFrame, changes: DataFrame, at, now) -> DataFrame:
     values = [F.when(restored, F.col(f"then.{c}")).otherwise(F.col(f"now.{c}")) for c in others]
     values = [F.when(retired, F.lit(True)).otherwise(v) if c == "is_deleted" else v for c, v in zip(others, values)]
     return marked.select("action", "task_uid", *[v.alias(c) for c, v in zip(others, values)],
-                         F.when(restored | retired, _ts(now)).otherwise(F.col("since")).alias("sys_start_time"))
+                         F.when(restored | retired, instant(now)).otherwise(F.col("since")).alias("sys_start_time"))
 
 
 def delete_keys(changes: DataFrame) -> DataFrame:
@@ -162,7 +153,7 @@ def delete_tasks(target: DataFrame, keys: DataFrame, soft: bool = False, now=Non
         if c == "is_deleted":
             cols.append(F.when(F.col("hit"), F.lit(True)).otherwise(F.col(c)).alias(c))
         elif c == "sys_start_time":
-            cols.append(F.when(F.col("hit"), _ts(now)).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(F.col("hit"), instant(now)).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return marked.select(*cols)
@@ -193,7 +184,7 @@ def upsert_tasks(target: DataFrame, updates: DataFrame, now) -> DataFrame:
     Every update row is written with ``sys_start_time = now``, even when
     nothing changed, as the database stamps every write.
     """
-    new = updates.select(*TASK_COLUMNS, _ts(now).alias("sys_start_time"), end_of_time().alias("sys_end_time"))
+    new = updates.select(*TASK_COLUMNS, instant(now).alias("sys_start_time"), end_of_time().alias("sys_end_time"))
     return upsert_rows(target.select(*new.columns), new, "task_uid")
 
 

@@ -6,25 +6,16 @@ one; the key's next change of either kind closes it, and a delete opens none.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taskledger.functions import epoch_micros
+from taskledger.functions import epoch_micros, instant
 from taskledger.operators.changes import distinct_changes, end_of_time
 from taskledger.schema import TASK_COLUMNS
 
 
-def _ts(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.lit(str(value)).cast("timestamp_ntz")
-
-
 def next_change_time(changes: DataFrame, key: str = "task_key", bucket_seconds: int = 3600) -> DataFrame:
     """Add ``next_ts``: the ``change_ts`` of the key's next change by ``(change_ts, seq)``.
 
@@ -72,14 +63,14 @@ def tasks_as_of(versions: DataFrame, at, until=None) -> DataFrame:
     """
     if until is not None:
         return task_versions_between(versions, at, until)
-    t = _ts(at)
+    t = instant(at)
     return versions.where((F.col("sys_start_time") <= t) & (t < F.col("sys_end_time"))
                           & (F.col("sys_start_time") < F.col("sys_end_time")))
 
 
 def task_versions_between(versions: DataFrame, start, until) -> DataFrame:
     """All versions current at some moment of ``[start, until)``; zero-length ones left out."""
-    a, b = _ts(start), _ts(until)
+    a, b = instant(start), instant(until)
     return versions.where((F.col("sys_start_time") < b) & (F.col("sys_end_time") > a)
                           & (F.col("sys_start_time") < F.col("sys_end_time")))
 
@@ -119,7 +110,7 @@ def change_frequency(changes: DataFrame, start, until) -> DataFrame:
     ``start`` still serves as the previous one of the first change in range.
     """
     cols = [c for c in TASK_COLUMNS if c != "task_uid"]
-    a, b = _ts(start), _ts(until)
+    a, b = instant(start), instant(until)
     keyed = distinct_changes(changes.where(F.col("change_ts") < b))
     ranged = previous_change(keyed, cols).where(F.col("change_ts") >= a)
     upsert = F.lower(F.trim("op")) == "upsert"

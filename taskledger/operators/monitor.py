@@ -9,25 +9,16 @@ no operator gathers a task's whole history into one task.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taskledger.functions import boundary_seconds, ci_key, epoch_micros, guid_or_null, is_guid, is_json_object
+from taskledger.functions import boundary_seconds, ci_key, epoch_micros, guid_or_null, instant, is_guid, is_json_object
 from taskledger.functions.json import STRICT_JSON
 
 TAG_SCHEMA = "i string, t string, e long"
 
 
-def _ts(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.lit(str(value)).cast("timestamp_ntz")
-
-
 def currently_executing(requests: DataFrame, instance_id: str) -> DataFrame:
     """Decode binary session tags into ``(instance_id, task_uid, execution_id, session_id)``.
 
@@ -66,7 +57,7 @@ def running_task_report(requests: DataFrame, tasks: DataFrame, executions: DataF
     then to a top-2 per task, which Spark limits on each map partition before
     the shuffle.
     """
-    now_ts = _ts(now)
+    now_ts = instant(now)
     running = currently_executing(requests, instance_id)
     log = executions.select("execution_id", ci_key("task_uid").alias("task_key"),
                             "start_date_time", "end_date_time", "is_error")
@@ -119,7 +110,7 @@ def last_run_per_task(executions: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def hung_runs(executions: DataFrame, now, limit_hours: float = 6) -> DataFrame:
     """Log rows still open more than ``limit_hours`` after their start."""
-    now_ts = _ts(now)
+    now_ts = instant(now)
     cutoff = now_ts - F.expr(f"make_dt_interval(0, 0, 0, {float(limit_hours) * 3600})")
     return (executions
             .where(F.col("end_date_time").isNull() & (F.col("start_date_time") < cutoff))
@@ -213,7 +204,7 @@ def overlapping_runs(executions: DataFrame, now) -> DataFrame:
     pairs = (runs.withColumn("previous", F.lag("run").over(within)).join(lasts, ["task_uid", "day"])
              .withColumn("previous", F.coalesce("previous", "day_before")).where(F.col("previous").isNotNull()))
     start, end, previous_end = (F.col(c) for c in ("run.start_date_time", "run.end_date_time", "previous.end_date_time"))
-    both_end = F.least(F.coalesce(end, _ts(now)), F.coalesce(previous_end, _ts(now)))
+    both_end = F.least(F.coalesce(end, instant(now)), F.coalesce(previous_end, instant(now)))
     return (pairs.where(previous_end.isNull() | (previous_end > start))
             .select("task_uid", F.col("run.execution_id").alias("execution_id"), start.alias("start_date_time"),
                     F.col("previous.execution_id").alias("previous_execution_id"),

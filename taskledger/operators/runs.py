@@ -13,14 +13,6 @@ from taskledger.schema import EXECUTION_COLUMNS
 MICROS_PER_SECOND = 1_000_000
 
 
-def _ts(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.lit(str(value)).cast("timestamp_ntz")
-
-
 def task_flags(tasks: DataFrame, *columns: str) -> DataFrame:
     """One row per case-blind uid (``task_key``) with the given columns of that task.
 

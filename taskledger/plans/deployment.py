@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskledger.functions import ci_key
+from taskledger.functions import ci_key, instant
 from taskledger.operators import catalog, changes, documents, quality, sync
 from taskledger.plans import params
 from taskledger.plans.catalog import INSTANCE_JOBS_SQL
@@ -158,7 +158,7 @@ def merge_folder(spark: SparkSession, base: DataFrame, folder: DataFrame, table:
     stamps = table.select(ci_key("task_uid").alias("task_uid"), "sys_start_time")
     edited = F.col("outcome").isin("added", "updated") | F.col("sys_start_time").isNull()
     tasks = write_once(spark, f"{target}/tasks", lambda: merged.where("outcome <> 'removed'").join(stamps, "task_uid", "left").select(
-        *TASK_COLUMNS, F.when(edited, changes._ts(now)).otherwise(F.col("sys_start_time")).alias("sys_start_time"),
+        *TASK_COLUMNS, F.when(edited, instant(now)).otherwise(F.col("sys_start_time")).alias("sys_start_time"),
         changes.end_of_time().alias("sys_end_time")))
     write_once(spark, f"{target}/violations", lambda: quality.check_task_constraints(tasks))
     return merged
@@ -252,7 +252,7 @@ def upgrade_installation(spark: SparkSession, legacy_docs: DataFrame, operators:
     write_task_documents(current.select(*TASK_COLUMNS), f"{target}/documents")
     valid = conformed.join(report.where("outcome in ('inactive', 'undeployable', 'deployed')").select("path"), "path", "left_semi")
     tasks = write_once(spark, f"{target}/tasks", lambda: valid.select(
-        *TASK_COLUMNS, changes._ts(now).alias("sys_start_time"), changes.end_of_time().alias("sys_end_time")))
+        *TASK_COLUMNS, instant(now).alias("sys_start_time"), changes.end_of_time().alias("sys_end_time")))
     no_jobs = spark.createDataFrame([], "job_id string, job_name string, description string, date_modified timestamp_ntz, replica string")
     no_schedules = spark.createDataFrame([], "job_id string, schedule_id long")
     actions = catalog.reconcile_job_catalog(tasks, no_jobs, no_schedules, operators, instance_id, replicas)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taskledger.functions import instant
 from taskledger.operators import changes, documents, quality, sync
 from taskledger.plans import params
 from taskledger.plans.runs import BUILD_EXECUTION_LOG_SQL, CLOSE_OPEN_EXECUTIONS_SQL, MONTHS_TO_KEEP, ROTATE_AT
@@ -186,7 +187,7 @@ def mirror_table(source: DataFrame, dest: DataFrame, key: str, columns: Sequence
     if history:
         # A job that is run again adds its history only once.
         write_once(spark, f"{history}/run={hashlib.sha256(target.encode()).hexdigest()[:16]}", lambda: labelled.where(F.col("replaced").isNotNull()).select(
-            "change_type", changes._ts(now).alias("replaced_at"), "replaced.*"))
+            "change_type", instant(now).alias("replaced_at"), "replaced.*"))
     write_once(spark, f"{target}/rows", lambda: labelled.where("change_type <> 'Remove'").select("row.*"))
     return labelled.select("change_type", "row.*")
 

@@ -17,7 +17,9 @@ from __future__ import annotations
 import os
 import re
 import shutil
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,23 +158,26 @@ def write_task_documents(tasks: DataFrame, folder: str, removes: DataFrame | Non
     ops.foreachPartition(_write_partition(target, dry_run))
 
 
+def _list_folders(folders: DataFrame, root: str) -> DataFrame:
+    """The entries of each folder ``name`` below ``root``, listed by the executors: ``name`` and ``is_folder``."""
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for folder in batch["name"]:
+                found = [(os.path.join(folder, e.name), e.is_dir()) for e in os.scandir(os.path.join(root, folder))]
+                yield pd.DataFrame(found, columns=["name", "is_folder"])
+
+    return folders.repartition("name").mapInPandas(entries, "name string, is_folder boolean")
+
+
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy every file below ``source`` to ``target``, keeping relative paths.
 
-    The executors copy the files; only their names are listed by the driver,
-    since Spark's file source would skip empty files and names starting with
-    ``_`` or ``.``.  Checksum files (``.NAME.crc``) are left out, as they
+    The executors list the folders, one level after the other, and copy the files: Spark's file source would
+    skip empty files and names starting with ``_`` or ``.``.  Checksum files (``.NAME.crc``) are left out, as they
     would no longer fit a document that is rewritten in the copy.
     """
     src, dst = local_path(source), local_path(target)
 
-    def stop(error: OSError) -> None:
-        raise error
-
-    names = [(os.path.relpath(os.path.join(folder, name), src),)
-             for folder, _, files in os.walk(src, onerror=stop) for name in files
-             if not (name.startswith(".") and name.endswith(".crc"))]
-
     def copy(rows):
         for row in rows:
             dest = os.path.join(dst, row["name"])
@@ -180,7 +185,12 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> None:
             shutil.copyfile(os.path.join(src, row["name"]), dest)
 
     os.makedirs(dst, exist_ok=True)
-    spark.createDataFrame(names, "name string").foreachPartition(copy)
+    folders = spark.createDataFrame([("",)], "name string")
+    while not folders.isEmpty():
+        found = _list_folders(folders, src).checkpoint()
+        files = found.where(~F.col("is_folder") & ~F.col("name").rlike(r"(^|/)\.[^/]*\.crc$"))
+        files.repartition("name").foreachPartition(copy)
+        folders = found.where("is_folder").select("name")
 
 
 def file_names(listing: DataFrame) -> DataFrame:
