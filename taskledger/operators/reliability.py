@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taskledger.functions import ci_key, epoch_micros, name_key
+from taskledger.functions import ci_key, epoch_micros, instant, name_key
 from taskledger.operators import runs
 from taskledger.operators.changes import distinct_changes
 
@@ -162,3 +162,44 @@ def schedule_load_forecast(tasks: DataFrame, executions: DataFrame, day: str) ->
     return (tasks.sparkSession.range(1440).withColumnRenamed("id", "minute").join(changes, "minute", "left")
             .select(F.timestamp_add("MINUTE", F.col("minute"), midnight).alias("minute_start"),
                     F.coalesce("starts", F.lit(0)).cast("long").alias("starts"), load.alias("expected_open")))
+
+
+def log_until(executions: DataFrame, run_events: DataFrame, moment) -> DataFrame:
+    """The execution log as it stood at ``moment``: stored runs, and those that ``run_events`` from before it add or finish."""
+    known = run_events.where(F.col("event_ts") < instant(moment))
+    closed = runs.close_open_executions(executions, known)
+    columns = closed.columns
+    stored = executions.select(*columns).join(closed.select("execution_id"), "execution_id", "left_anti")
+    new = runs.build_execution_log(known).join(executions.select("execution_id"), "execution_id", "left_anti")
+    return stored.unionByName(closed).unionByName(new.select(*columns))
+
+
+def catch_up_after_outage(tasks: DataFrame, log: DataFrame, down, up) -> DataFrame:
+    """Enabled tasks that an outage from ``down`` until ``up`` cut off or made miss their slots.
+
+    ``log`` is the execution log at ``down``.  Returns ``task_uid``, ``identifier``, ``missed_slots`` (from ``down`` up to but
+    not including ``up``), ``interrupted_execution_id`` (the task's last run, if it has not ended), ``last_success`` and
+    ``next_slot`` (the first at or after ``up``).  Slots are counted from each schedule's arithmetic, not listed, so
+    a long outage costs no more than a short one.
+    """
+    last = F.max_by(F.struct("execution_id", "end_date_time"), F.struct("start_date_time", "execution_id"))
+    ended_well = F.when(~F.coalesce("is_error", F.lit(False)), F.col("end_date_time"))
+    history = log.groupBy(ci_key("task_uid").alias("task_key")).agg(last.alias("last"), F.max(ended_well).alias("last_success"))
+    live = runs.daily_slots(tasks.where(~F.col("is_deleted") & F.col("is_enabled")), "identifier")
+
+    def slots_before(moment: Column) -> tuple[Column, Column]:
+        """The day of ``moment``, and how many of the day's slots lie before it."""
+        day = F.date_trunc("DAY", moment).cast("timestamp_ntz")
+        second = F.ceil(F.timestamp_diff("MICROSECOND", day, moment) / F.lit(1e6))
+        return day, F.least(F.greatest(F.ceil((second - F.col("first")) / F.col("step")), F.lit(0)), F.col("slots"))
+
+    (day_down, before_down), (day_up, before_up) = slots_before(instant(down)), slots_before(instant(up))
+    missed = F.timestamp_diff("DAY", day_down, day_up) * F.col("slots") + before_up - before_down
+    later_today = F.timestamp_add("SECOND", F.col("first") + before_up * F.col("step"), day_up)
+    next_slot = F.when(before_up < F.col("slots"), later_today).otherwise(
+        F.timestamp_add("SECOND", F.col("first"), F.timestamp_add("DAY", F.lit(1), day_up)))
+    interrupted = F.when(F.col("last.end_date_time").isNull(), F.col("last.execution_id"))
+    return (live.join(history, live["task_key"] == history["task_key"], "left").select(
+        "task_uid", "identifier", F.coalesce(missed, F.lit(0)).cast("long").alias("missed_slots"),
+        interrupted.alias("interrupted_execution_id"), "last_success", next_slot.alias("next_slot"))
+        .where("missed_slots > 0 or interrupted_execution_id is not null"))

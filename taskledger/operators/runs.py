@@ -168,6 +168,18 @@ def _step_seconds() -> Column:
                   .when(freq == "second", interval)))
 
 
+def daily_slots(tasks: DataFrame, *columns: str) -> DataFrame:
+    """Each task's daily schedule: seconds of its ``first`` slot and between slots (``step``), and how many ``slots`` it has.
+
+    All three are null for a task whose schedule gives no slot.  ``task_key`` is the case-blind uid.
+    """
+    first, step = seconds_of_day("start_time"), _step_seconds()
+    valid = first.isNotNull() & step.isNotNull()
+    return (tasks.select("task_uid", *columns, ci_key("task_uid").alias("task_key"), F.when(valid, first).cast("long").alias("first"),
+                         F.when(valid, step).cast("long").alias("step"))
+            .withColumn("slots", F.floor((F.lit(86399) - F.col("first")) / F.col("step")) + 1))
+
+
 # Slots generated by one row before the shuffle, and slots per partition after it.
 SLOTS_PER_CHUNK = 50_000
 SLOTS_PER_PARTITION = 1_000_000

@@ -11,6 +11,7 @@ from taskledger.plans.runs import BUILD_EXECUTION_LOG_SQL, EXPAND_SCHEDULES_SQL_
 from taskledger.sources.tables import read_table
 
 FORECAST_DAY = "2024-02-01"
+OUTAGE = ("2024-02-03 01:00:00", "2024-02-03 05:00:00")
 
 
 def failure_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,3 +106,39 @@ select timestamp '{FORECAST_DAY}' + to_minutes(r.range) as minute_start, coalesc
        coalesce(t.expected_open, 0.0) as expected_open
 from range(1440) r left join t on t.i = r.range
 """
+
+
+def catch_up_after_outage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tasks an outage cut off or made miss their slots, and when each runs next by itself."""
+    log = reliability.log_until(read_table(spark, base_dir, "executions"), read_table(spark, base_dir, "run_events"), OUTAGE[0])
+    return reliability.catch_up_after_outage(read_table(spark, base_dir, "tasks"), log, *OUTAGE)
+
+
+def _catch_up_sql(down: str, up: str) -> str:
+    known = f"(select * from run_events where event_ts < timestamp '{down}')"
+    built = BUILD_EXECUTION_LOG_SQL.replace("from run_events", f"from {known}")
+    slots = EXPAND_SCHEDULES_SQL_TEMPLATE.format(enabled="and is_enabled", start=down[:10], end="2024-02-05")
+    return f"""
+with n as ({built}), f as (
+  select execution_id, arg_min(event_ts, (event_ts, error_number, error_message)) as finish,
+         arg_min(error_number is not null, (event_ts, error_number, error_message)) as failed
+  from {known} where lower(trim(kind)) = 'finish' group by 1),
+x as (
+  select execution_id, lower(trim(task_uid)) as k, start_date_time, coalesce(end_date_time, finish) as ended,
+         case when end_date_time is null and finish is not null then failed else is_error end as failed
+  from executions left join f using (execution_id)
+  union all select execution_id, task_uid, start_date_time, end_date_time, is_error from n
+  where execution_id not in (select execution_id from executions)),
+h as (select k, arg_max(execution_id, (start_date_time, execution_id)) as last_id, max(ended) filter (where not failed) as last_success
+      from x group by 1),
+s as (select task_uid, count(*) filter (where scheduled_at >= timestamp '{down}' and scheduled_at < timestamp '{up}') as missed_slots,
+             min(scheduled_at) filter (where scheduled_at >= timestamp '{up}') as next_slot from ({slots}) group by 1)
+select t.task_uid, t.identifier, coalesce(s.missed_slots, 0) as missed_slots, x.execution_id as interrupted_execution_id,
+       h.last_success, s.next_slot
+from tasks t left join s using (task_uid) left join h on h.k = lower(trim(t.task_uid))
+left join x on x.execution_id = h.last_id and x.ended is null
+where not t.is_deleted and t.is_enabled and (coalesce(s.missed_slots, 0) > 0 or x.execution_id is not null)
+"""
+
+
+CATCH_UP_AFTER_OUTAGE_SQL = _catch_up_sql(*OUTAGE)

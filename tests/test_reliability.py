@@ -125,3 +125,16 @@ def test_forecast_cuts_runs_at_midnight_and_counts_overlaps(spark):
     for m, row in enumerate(found):
         load = sum(max(0, min(s + n, 60 * m + 60) - max(s, 60 * m)) for s, n in slots) / 60
         assert (row["starts"], row["expected_open"]) == (starts[m], pytest.approx(load, abs=1e-6))
+
+
+@pytest.mark.parametrize("down,up", [(0, 0), (600, 3000), (3600 * 23, 3600 * 25), (1000, 86400 * 3 + 61)])
+def test_missed_slots_are_counted_without_listing_them(spark, down, up):
+    tasks = tasks_df(spark, [task_row(UID_A, start_time="00:10:00", frequency="Minute", frequency_interval=7),
+                             task_row(UID_B, start_time="22:30:00", frequency="Day", frequency_interval=0), task_row(UID_C, is_enabled=False)])
+    slots = {UID_A: [86400 * d + s for d in range(6) for s in range(600, 86400, 420)], UID_B: [86400 * d + 81000 for d in range(6)]}
+    log = [(1, UID_A.upper(), at(-90), at(-80), False, None, 12), (2, UID_A, at(-70), at(-60), True, "1 - x", 12), (3, UID_A, at(-50), None, False, None, 12),
+           (4, UID_B, at(-50), at(-40), True, "1 - x", 12)]
+    found = reliability.catch_up_after_outage(tasks, spark.createDataFrame(log, EXECUTION_SCHEMA), at(down), at(up)).collect()
+    expected = {(uid, f"task-{uid[-2:]}", sum(down <= s < up for s in times), 3 if uid == UID_A else None,
+                 at(-80) if uid == UID_A else None, at(min(s for s in times if s >= up))) for uid, times in slots.items()}
+    assert set(map(tuple, found)) == {row for row in expected if row[2] or row[3]}
