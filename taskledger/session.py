@@ -87,6 +87,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def put_in_place(spark: SparkSession, written: str, path: str) -> None:
+    """Rename the folder ``written`` to ``path``, which must not exist yet."""
+    fs, target = _file_system(spark, path)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written), target):
+        raise RuntimeError(f"could not put {written} in place as {path}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly in folder ``path``; empty when it does not exist."""
     fs, hadoop_path = _file_system(spark, path)

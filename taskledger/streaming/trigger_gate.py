@@ -30,7 +30,7 @@ def start_trigger_gate(triggers: DataFrame, read_tasks: Callable[[], DataFrame],
     """Label each arriving trigger as ``eligible_runs`` does and append ``(trigger_id, status)``.
 
     ``read_tasks`` is called for every micro-batch, so a task that is disabled stops running at once.  A
-    batch repeated after a failure replaces its own rows, so each trigger appears exactly once.
+    batch repeated after a failure keeps the rows it has written, so each trigger appears exactly once.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(runs.eligible_runs(batch, read_tasks()), sink, batch_id)
