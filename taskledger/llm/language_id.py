@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from taskledger.llm.staging import staged
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 WORD_START = "▁"
-# Longer runs of letters are scored in parts of this length.
-LONGEST_WORD = 40
-LONGEST_PIECE = 8
 UNKNOWN = 0
 # Scores of this many words are remembered by a task before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 # New words whose segmentations are summed at once.
-LATTICE_WORDS = 1000
+LATTICE_WORDS = 4000
 # Characters of text held as words at once; a longer text is split whole.
 BLOCK_CHARACTERS = 1 << 20
 UNDETERMINED = "und"
@@ -39,23 +37,57 @@ class LanguageModel:
     probability: np.ndarray
 
 
-def letter_pieces(vocabulary_file: str) -> dict[str, int]:
-    """Number from 1 of each lower-case letter piece, word start included; 0 is any other single letter."""
+class PieceTrie:
+    """The lower-case letter pieces of a vocabulary, numbered from 1; 0 is any other single letter.
+
+    Each edge of the trie is one number, its upper node and its letter, so that many words walk it at once by
+    binary search.
+    """
+
+    def __init__(self, pieces: Iterable[str]) -> None:
+        pieces = sorted(pieces)
+        prefixes = sorted({piece[:n] for piece in pieces for n in range(1, len(piece) + 1)})
+        node = {prefix: n for n, prefix in enumerate(["", *prefixes])}
+        edges = np.array([self._edge(node[prefix[:-1]], ord(prefix[-1])) for prefix in prefixes], np.int64)
+        order = np.argsort(edges)
+        self.edges, self.below = np.append(edges[order], np.iinfo(np.int64).max), np.append(order + 1, 0)
+        self.size = len(pieces) + 1
+        self.piece = np.zeros(len(node), np.int64)
+        self.piece[[node[piece] for piece in pieces]] = np.arange(1, self.size)
+
+    @staticmethod
+    def _edge(node, letter):
+        return (node << 21) + letter
+
+    def find(self, letters: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece that begins at one of ``starts``: start, end and number.  Each single letter is one."""
+        found, node, length = [], np.zeros(len(starts), np.int64), 0
+        while starts.size:
+            edge = self._edge(node, letters[starts + length])
+            at = np.searchsorted(self.edges, edge)
+            known = self.edges[at] == edge
+            node, length = np.where(known, self.below[at], 0), length + 1
+            piece = self.piece[node]
+            kept = np.flatnonzero(piece) if length > 1 else slice(None)
+            found.append((starts[kept], starts[kept] + length, piece[kept]))
+            starts, node = starts[known], node[known]
+        return tuple(map(np.concatenate, zip(*found))) if found else (starts, starts, starts)
+
+
+@cache
+def letter_pieces(vocabulary_file: str) -> PieceTrie:
+    """The letter pieces of a vocabulary file, word start included."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=vocabulary_file)
-    pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    kept = sorted({p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower()
-                   and (p == WORD_START or LETTERS.fullmatch(p.removeprefix(WORD_START)))})
-    return {piece: n for n, piece in enumerate(kept, 1)}
+    pieces = {model.id_to_piece(i) for i in range(model.get_piece_size())}
+    return PieceTrie(p for p in pieces if p == p.lower()
+                     and (p == WORD_START or LETTERS.fullmatch(p.removeprefix(WORD_START))))
 
 
 def split_words(text: str | None) -> list[str]:
-    """Lower-case runs of letters; very long runs in parts."""
-    words = LETTERS.findall((text or "").lower())
-    if max(map(len, words), default=0) > LONGEST_WORD:
-        words = [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-    return words
+    """Lower-case runs of letters."""
+    return LETTERS.findall((text or "").lower())
 
 
 def _blocks(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
@@ -72,59 +104,51 @@ def _blocks(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
 
 
 class Lattice:
-    """All pieces found in a list of words: arcs (word, start, end, piece), ordered by end and word."""
-
-    def __init__(self, words: list[str], pieces: dict[str, int]) -> None:
-        find, arcs = pieces.get, []
-        for n, word in enumerate(words):
-            word = WORD_START + word
-            size = len(word)
-            for start in range(size):
-                for end in range(start + 1, min(size, start + LONGEST_PIECE) + 1):
-                    piece = find(word[start:end])
-                    if piece is not None:
-                        arcs.append((n, start, end, piece))
-                    elif end == start + 1:
-                        arcs.append((n, start, end, UNKNOWN))
-        table = np.array(arcs, np.int32).reshape(-1, 4)
-        self.word, self.start, self.end, self.piece = table[np.argsort(table[:, 2], kind="stable")].T
-        self.lengths = np.array([len(w) + 1 for w in words])
-
-    def _sweep(self, weight: np.ndarray, at: np.ndarray, source: np.ndarray, target: np.ndarray,
-               first: np.ndarray) -> np.ndarray:
-        """Sum path weights from ``first`` over arcs taken in the order of ``at``."""
-        longest = int(self.lengths.max(initial=0))
-        sums = np.zeros((len(self.lengths), longest + 1, weight.shape[1]))
-        sums[np.arange(len(self.lengths)), first] = 1
-        bounds = np.flatnonzero(np.diff(at, prepend=-1, append=-1))
+    """All segmentations of some words into pieces: arcs of ``piece`` from ``start`` to ``end``.
+
+    Words lie one after the other, each with a word start before and a gap behind it.  ``first`` and ``last`` are
+    the positions where a word begins and ends.
+    """
+
+    def __init__(self, words: list[str], trie: PieceTrie) -> None:
+        text = "".join([f"{WORD_START}{word}\0" for word in words])
+        letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        self.last = np.flatnonzero(letters == 0)
+        self.first = np.append(0, self.last + 1)[:-1]
+        self.positions = len(letters)
+        self.start, self.end, self.piece = trie.find(letters, np.flatnonzero(letters))
+        self.word = np.searchsorted(self.last, self.start)
+
+    def _sweep(self, weight: np.ndarray, letters: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Add up all paths to each position, in logarithms, taking arcs by the ``letters`` their paths have at ``target``."""
+        sums = np.zeros((self.positions, weight.shape[1]))
+        order = np.argsort(letters * self.positions + target)
+        source, target, weight = source[order], target[order], weight[order]
+        bounds = np.flatnonzero(np.diff(letters[order], prepend=0, append=0))
         for low, high in zip(bounds[:-1], bounds[1:]):
-            words = self.word[low:high] if source is self.start else self.word[self.back][low:high]
-            runs = np.flatnonzero(np.diff(words, prepend=-1))
-            through = sums[words, source[low:high]] * weight[low:high]
-            sums[words[runs], target[low:high][runs]] += np.add.reduceat(through, runs)
+            runs = np.flatnonzero(np.diff(target[low:high], prepend=-1))
+            through = sums[source[low:high]] + weight[low:high]
+            sums[target[low:high][runs]] = np.logaddexp.reduceat(through, runs)
         return sums
 
     def forward(self, weight: np.ndarray) -> np.ndarray:
-        """Probability of every prefix, summed over its segmentations, for each column of ``weight`` per arc."""
-        return self._sweep(weight, self.end, self.start, self.end, np.zeros(len(self.lengths), int))
+        """Log-probability of every prefix, summed over its segmentations, for each column of ``weight`` per arc."""
+        return self._sweep(weight, self.end - self.first[self.word], self.start, self.end)
 
     def backward(self, weight: np.ndarray) -> np.ndarray:
         """The same for every suffix."""
-        self.back = np.lexsort((self.word, -self.start))
-        order = self.back
-        return self._sweep(weight[order], -self.start[order] - 2, self.end[order], self.start[order], self.lengths)
+        return self._sweep(weight, self.last[self.word] - self.start, self.end, self.start)
 
 
-def _expected_pieces(words: list[str], counts: np.ndarray, language: np.ndarray, pieces: dict[str, int],
-                     probability: np.ndarray) -> pd.DataFrame:
+def _expected_pieces(words: list[str], counts: np.ndarray, language: np.ndarray, trie: PieceTrie,
+                     log_probability: np.ndarray) -> pd.DataFrame:
     """How often each piece is expected in the words' segmentations, under the words' own languages."""
-    lattice = Lattice(words, pieces)
-    weight = probability[lattice.piece, language[lattice.word]][:, None]
-    before, after = lattice.forward(weight)[..., 0], lattice.backward(weight)[..., 0]
-    total = before[np.arange(len(words)), lattice.lengths]
-    share = (before[lattice.word, lattice.start] * weight[:, 0] * after[lattice.word, lattice.end]
-             / total[lattice.word] * counts[lattice.word])
-    return (pd.DataFrame({"language": language[lattice.word], "piece": lattice.piece, "expected": share})
+    lattice = Lattice(words, trie)
+    weight = log_probability[lattice.piece, language[lattice.word]][:, None]
+    before, after = lattice.forward(weight)[:, 0], lattice.backward(weight)[:, 0]
+    share = np.exp(before[lattice.start] + weight[:, 0] + after[lattice.end] - before[lattice.last][lattice.word])
+    return (pd.DataFrame({"language": language[lattice.word], "piece": lattice.piece,
+                          "expected": share * counts[lattice.word]})
             .groupby(["language", "piece"], as_index=False).sum())
 
 
@@ -138,8 +162,8 @@ def train_language_model(labelled: DataFrame, vocabulary_file: str, per_language
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     known = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages, pieces = sorted(known), letter_pieces(vocabulary_file)
-    probability = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
+    languages, size = sorted(known), letter_pieces(vocabulary_file).size
+    probability = np.full((size, len(languages)), 1 / size)
     if not languages:
         return LanguageModel(vocabulary_file, [], probability)
     share = F.create_map(*[F.lit(x) for lang, n in known.items() for x in (lang, per_language / n)])
@@ -157,10 +181,10 @@ def train_language_model(labelled: DataFrame, vocabulary_file: str, per_language
     words = staged(chosen.select("text", "lang").mapInPandas(count_words, "language int, word string, n long")
                    .groupBy("language", "word").agg(F.sum("n").alias("n")), "language-words")
     for _ in range(rounds):
-        def expect(batches: Iterator[pd.DataFrame], now: np.ndarray = probability) -> Iterator[pd.DataFrame]:
+        def expect(batches: Iterator[pd.DataFrame], now: np.ndarray = np.log(probability)) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 yield _expected_pieces(batch["word"].tolist(), batch["n"].to_numpy(float),
-                                       batch["language"].to_numpy(), pieces, now)
+                                       batch["language"].to_numpy(), letter_pieces(vocabulary_file), now)
 
         sums = np.full(probability.shape, 0.1)
         for language, piece, expected in (words.mapInPandas(expect, "language int, piece int, expected double")
@@ -177,11 +201,11 @@ def identify_language(text: str, model: LanguageModel) -> Column:
     and a text's is the product over its words.  ``lang`` is ``und`` with score 0 where the text is null or
     has no letter, and everywhere if the model has learned no language.
     """
-    languages, probability, vocabulary_file = model.languages, model.probability, model.vocabulary_file
+    languages, log_probability, vocabulary_file = model.languages, np.log(model.probability), model.vocabulary_file
 
     @pandas_udf("lang string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pieces, known, scores = letter_pieces(vocabulary_file), {}, np.zeros((0, len(languages)))
+        trie, known, scores = letter_pieces(vocabulary_file), {}, np.zeros((0, len(languages)))
         for texts in batches:
             rows = []
             for block in _blocks(texts):
@@ -191,9 +215,8 @@ def identify_language(text: str, model: LanguageModel) -> Column:
                 new = [word for word in {word for words in split for word in words} if word not in known]
                 added = [scores]
                 for at in range(0, len(new), LATTICE_WORDS):
-                    lattice = Lattice(new[at:at + LATTICE_WORDS], pieces)
-                    sums = lattice.forward(probability[lattice.piece])
-                    added.append(np.log(sums[np.arange(len(lattice.lengths)), lattice.lengths]))
+                    lattice = Lattice(new[at:at + LATTICE_WORDS], trie)
+                    added.append(lattice.forward(log_probability[lattice.piece])[lattice.last])
                 known.update(zip(new, range(len(known), len(known) + len(new))))
                 scores = np.concatenate(added)
                 for words in split:

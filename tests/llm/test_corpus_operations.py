@@ -164,18 +164,29 @@ def test_held_out_languages_are_recognised(spark, data_root):
     held = docs.where("doc_id % 2 = 1 and lang is not null and text is not null")
     rows = held.select("lang", language_id.identify_language("text", model).alias("p")).collect()
     assert np.mean([r["lang"] == r["p"]["lang"] for r in rows]) > 0.95 and all(0 <= r["p"]["score"] <= 1 for r in rows)
-    odd = docs_df(spark, [None, "", "12 34 !", "x" * 5000])
-    got = [r["p"]["lang"] for r in odd.orderBy("doc_id").select(language_id.identify_language("text", model).alias("p")).collect()]
-    assert got[:3] == ["und"] * 3 and got[3] in model.languages
-
-
-def test_forward_sums_all_segmentations():
-    pieces = {"▁": 1, "a": 2, "b": 3, "ab": 4, "▁a": 5}
-    weights = np.array([0.01, 0.3, 0.2, 0.1, 0.25, 0.15])[:, None]
-    lattice = language_id.Lattice(["ab"], pieces)
-    total = lattice.forward(weights[lattice.piece])[0, 3, 0]
-    assert total == pytest.approx(0.3 * 0.2 * 0.1 + 0.3 * 0.25 + 0.15 * 0.1)
-    assert lattice.backward(weights[lattice.piece])[0, 0, 0] == pytest.approx(total)
+    odd = docs_df(spark, [None, "", "12 34 ½ ² Ⅷ", "x" * 5000, "ⴰⴱ" * 3000])
+    got = [r["p"] for r in odd.orderBy("doc_id").select(language_id.identify_language("text", model).alias("p")).collect()]
+    assert [p["lang"] for p in got[:3]] == ["und"] * 3
+    assert all(p["lang"] in model.languages and 0 < p["score"] <= 1 for p in got[3:])
+
+
+def test_lattice_sums_all_segmentations():
+    vocabulary = ["▁", "a", "b", "ab", "▁a", "abba", "bab"]
+    numbers = {piece: n for n, piece in enumerate(sorted(vocabulary), 1)}
+    weights = np.random.default_rng(1).dirichlet(np.ones(len(vocabulary) + 1), 3).T
+    words = ["ab", "abbabab", "a", "bxab", "ab"]
+
+    def total(rest):
+        if not rest:
+            return 1.0
+        ends = [n for n in range(1, len(rest) + 1) if n == 1 or rest[:n] in numbers]
+        return sum(weights[numbers.get(rest[:n], language_id.UNKNOWN)] * total(rest[n:]) for n in ends)
+
+    lattice = language_id.Lattice(words, language_id.PieceTrie(vocabulary))
+    arcs = np.log(weights)[lattice.piece]
+    exact = np.log([total("▁" + word) for word in words])
+    assert lattice.forward(arcs)[lattice.last] == pytest.approx(exact)
+    assert lattice.backward(arcs)[lattice.first] == pytest.approx(exact)
 
 
 def test_minimum_cut_is_minimal():
