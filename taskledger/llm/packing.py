@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -18,8 +19,8 @@ from taskledger.llm.staging import shuffle_partitions, staged
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # After so many new chunks a Python worker forgets those that it has not met since it last forgot some.
 REMEMBERED_CHUNKS = 700_000
-# Complete searches with another choice at one early sequence, after the first search.
-ALTERNATIVES = 8
+# Lengths that the search for a better packing looks at before it settles for the best so far; some seconds' work.
+SEARCH_STEPS = 5_000_000
 
 
 class ChunkEncoder:
@@ -82,71 +83,112 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(cut, PIECES)
 
 
-def _fillings(counts: np.ndarray, room: int, choices: int) -> list[list[int]]:
-    """Undominated ways to fill ``room`` with lengths that are left, least waste first.
-
-    One length that fits exactly dominates every other filling, and a pair that fits exactly leaves no waste to
-    save.  Otherwise each of the largest lengths that fit is completed by best fit; a filling to which
-    a length could be added, or in which one could grow, is dominated and never made.
-    """
+def _best_fit(counts: np.ndarray, room: int) -> list[int]:
+    """Lengths that fill ``room``: one or two that fit exactly, else the largest that fits and so on."""
     if room <= 0 or not (fits := np.flatnonzero(counts[:room + 1])).size:
-        return [[]]
+        return []
     if counts[room]:
-        return [[room]]
+        return [room]
     other = room - fits
     exact = fits[(counts[other] > (other == fits)) & (fits >= other) & (other > 0)]
     if exact.size:
-        return [[int(a), int(room - a)] for a in exact[::-1][:choices]]
-    found = []
-    for first in fits[::-1][:choices]:
-        counts[first] -= 1
-        found.append([int(first), *_fillings(counts, room - int(first), 1)[0]])
-        counts[first] += 1
-    return sorted(found, key=lambda lengths: room - sum(lengths))
-
-
-def _search(counts: np.ndarray, capacity: int, most: float, other_at: int) -> list[tuple[int, list[int]]] | None:
-    """One descent: fill a sequence around the largest length left, as often as the counts allow, until all are packed.
-
-    ``other_at``: the step that takes its second-best filling.  Gives up once the waste so far proves that
-    fewer than ``most`` sequences are out of reach.
-    """
-    counts, total = counts.copy(), int((counts * np.arange(len(counts))).sum())
-    plan: list[tuple[int, list[int]]] = []
-    used = waste = step = 0
-    largest = len(counts) - 1
-    while True:
-        while largest and not counts[largest]:
-            largest -= 1
-        if not largest:
-            return plan if used < most else None
+        return [int(exact[-1]), int(room - exact[-1])]
+    largest = int(fits[-1])
+    counts[largest] -= 1
+    filling = [largest, *_best_fit(counts, room - largest)]
+    counts[largest] += 1
+    return filling
+
+
+def _first_packing(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
+    """Fill a sequence around the largest length left by best fit, as often as the counts allow, until all are packed."""
+    counts, plan = counts.copy(), []
+    while (left := np.flatnonzero(counts)).size:
+        largest = int(left[-1])
         counts[largest] -= 1
-        options = _fillings(counts, capacity - largest, 4 if step == other_at else 1)
+        lengths = [largest, *_best_fit(counts, capacity - largest)]
         counts[largest] += 1
-        lengths = [largest, *options[min(len(options) - 1, int(step == other_at))]]
         kinds, each = np.unique(lengths, return_counts=True)
         times = int((counts[kinds] // each).min())
         counts[kinds] -= times * each
         plan.append((times, lengths))
-        used, waste, step = used + times, waste + times * (capacity - sum(lengths)), step + 1
-        if -(-(total + waste) // capacity) >= most:
-            return None
+    return plan
+
 
+class _Search:
+    """Bin completion with backtracking (Korf): branch over every undominated filling around the largest length left.
+
+    A filling is dominated if a length could be added to it, or one of its lengths exchanged for a larger one.
+    Each branch says how often one filling is used; those below it use others, so that no packing is met twice.
+    """
 
-def complete_bins(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
+    def __init__(self, counts: np.ndarray, capacity: int, plan: list[tuple[int, list[int]]], steps: int) -> None:
+        self.capacity, self.plan, self.steps = capacity, plan, steps
+        self.used = sum(times for times, _ in plan)
+        self.left = {int(n): int(counts[n]) for n in np.flatnonzero(counts)[::-1]}
+        self.total = sum(length * n for length, n in self.left.items())
+
+    def _bound(self, waste: int) -> int:
+        return -(-(self.total + waste) // self.capacity)
+
+    def _fillings(self, left: dict[int, int], room: int, most: int, chosen: tuple[int, ...] = ()) -> Iterator[tuple[int, ...]]:
+        self.steps -= len(left)
+        if self.steps < 0:
+            return
+        fits = [length for length, n in left.items() if n and length <= room]
+        for length in fits:
+            if length <= most:
+                left[length] -= 1
+                yield from self._fillings(left, room - length, length, (*chosen, length))
+                left[length] += 1
+        if not fits and not any(n and 0 < length - c <= room for c in set(chosen) for length, n in left.items()):
+            yield chosen
+
+    def _branches(self, left: dict[int, int], waste: int, closed: frozenset, plan: tuple | None) -> Iterator[tuple]:
+        largest = next(iter(left))
+        others = left | {largest: left[largest] - 1}
+        for filling in self._fillings(others, self.capacity - largest, largest):
+            lengths = (largest, *filling)
+            if lengths in closed:
+                continue
+            closed |= {lengths}
+            each, lost = Counter(lengths), self.capacity - sum(lengths)
+            for times in range(min(left[length] // n for length, n in each.items()), 0, -1):
+                self.steps -= len(left)
+                if self.steps < 0:
+                    return
+                if self._bound(waste + times * lost) < self.used:
+                    rest = {length: n - times * each[length] for length, n in left.items() if n > times * each[length]}
+                    yield rest, waste + times * lost, closed if largest in rest else frozenset(), (times, lengths, plan)
+
+    def run(self) -> list[tuple[int, list[int]]]:
+        """The best packing found: with the fewest sequences, unless the steps ran out."""
+        open_nodes = [self._branches(self.left, 0, frozenset(), None)] if self.left else []
+        while open_nodes and self.used > self._bound(0):
+            node = next(open_nodes[-1], None)
+            if node is None:
+                open_nodes.pop()
+            elif node[0]:
+                open_nodes.append(self._branches(*node))
+            else:
+                plan, packing = node[3], []
+                while plan:
+                    packing.append((plan[0], list(plan[1])))
+                    plan = plan[2]
+                used = sum(times for times, _ in packing)
+                if used < self.used:
+                    self.plan, self.used = packing, used
+        return self.plan
+
+
+def complete_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[tuple[int, list[int]]]:
     """Pack ``counts[length]`` pieces of each length into few sequences: (repetitions, lengths in one) each.
 
-    Branch and bound by bin completion (Korf).  The best packing so far is the incumbent; a search stops when its
+    Branch and bound by bin completion.  A packing by best fit is the first incumbent.  A branch ends when its
     waste shows that it can't win, and all stops when the incumbent reaches the bound that the total length sets.
+    The result is a smallest packing unless the search needs more than ``steps``.
     """
-    bound = -(-int((counts * np.arange(len(counts))).sum()) // capacity)
-    best = _search(counts, capacity, float("inf"), -1) or []
-    for other_at in range(ALTERNATIVES):
-        used = sum(times for times, _ in best)
-        if used <= bound:
-            break
-        best = _search(counts, capacity, used, other_at) or best
-    return best
+    return _Search(counts, capacity, _first_packing(counts, capacity), steps).run()
 
 
 def _slots(plan: list[tuple[int, list[int]]], capacity: int) -> np.ndarray:

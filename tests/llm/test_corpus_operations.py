@@ -57,6 +57,12 @@ def test_bins_match_exhaustive_packing():
         assert Counter(x for times, lengths in plan for x in lengths * times) == Counter(sizes)
         assert all(sum(lengths) <= 20 for _, lengths in plan)
         assert sum(times for times, _ in plan) == fewest(sizes, [])
+    assert packing.complete_bins(np.zeros(21, int), 20) == []
+
+
+def test_bins_go_back_on_several_choices():
+    plan = packing.complete_bins(np.bincount([27] * 2 + [32] * 3 + [45] * 3, minlength=101), 100)
+    assert sum(times for times, _ in plan) == 3
 
 
 def test_mix_meets_targets_and_reruns_agree(spark):
@@ -79,6 +85,10 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert all(abs(taken[s] - r["target"]) <= 40 for s, r in plan.items())
     again = Counter(r["doc_id"] for r in mixing.mix_documents(docs.repartition(5), [3, 1, 2], 1.5, 2).collect())
     assert again == copies
+    words = {doc_id: len(text.split()) for doc_id, _, text in rows}
+    long, short = (np.mean([copies[d] for d, n in words.items() if low <= n < low + 10]) for low in (30, 0))
+    assert long > short
+    assert mixing.mix_documents(docs.limit(0), [3, 1, 2], 1.5, 2).collect() == []
 
 
 def test_shards_are_contiguous_balanced_and_gapless(spark):
