@@ -132,7 +132,7 @@ class _Search:
         return -(-(self.total + waste) // self.capacity)
 
     def _fillings(self, left: dict[int, int], room: int, most: int, chosen: tuple[int, ...] = ()) -> Iterator[tuple[int, ...]]:
-        self.steps -= len(left)
+        self.steps -= len(left) * (1 + len(chosen))
         if self.steps < 0:
             return
         fits = [length for length, n in left.items() if n and length <= room]
@@ -144,14 +144,15 @@ class _Search:
         if not fits and not any(n and 0 < length - c <= room for c in set(chosen) for length, n in left.items()):
             yield chosen
 
-    def _branches(self, left: dict[int, int], waste: int, closed: frozenset, plan: tuple | None) -> Iterator[tuple]:
-        largest = next(iter(left))
+    def _branches(self, left: dict[int, int], waste: int, closed: set[tuple], plan: tuple | None) -> Iterator[tuple]:
+        largest, closed = next(iter(left)), set(closed)
+        self.steps -= len(closed)
         others = left | {largest: left[largest] - 1}
         for filling in self._fillings(others, self.capacity - largest, largest):
             lengths = (largest, *filling)
             if lengths in closed:
                 continue
-            closed |= {lengths}
+            closed.add(lengths)
             each, lost = Counter(lengths), self.capacity - sum(lengths)
             for times in range(min(left[length] // n for length, n in each.items()), 0, -1):
                 self.steps -= len(left)
@@ -159,11 +160,11 @@ class _Search:
                     return
                 if self._bound(waste + times * lost) < self.used:
                     rest = {length: n - times * each[length] for length, n in left.items() if n > times * each[length]}
-                    yield rest, waste + times * lost, closed if largest in rest else frozenset(), (times, lengths, plan)
+                    yield rest, waste + times * lost, closed if largest in rest else set(), (times, lengths, plan)
 
     def run(self) -> list[tuple[int, list[int]]]:
         """The best packing found: with the fewest sequences, unless the steps ran out."""
-        open_nodes = [self._branches(self.left, 0, frozenset(), None)] if self.left else []
+        open_nodes = [self._branches(self.left, 0, set(), None)] if self.left else []
         while open_nodes and self.used > self._bound(0):
             node = next(open_nodes[-1], None)
             if node is None:
