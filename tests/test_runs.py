@@ -143,3 +143,23 @@ def test_slot_counts_equal_the_listed_calendar(spark, small_dir):
     listed = runs.expand_schedules(tasks, "2024-02-01", "2024-02-03").groupBy("task_uid").count()
     counted = runs.schedule_slot_counts(tasks, "2024-02-01", "2024-02-03")
     assert sorted(tuple(r) for r in listed.collect()) == sorted(tuple(r) for r in counted.collect())
+
+
+def test_slots_met_across_midnight_and_chunks(spark):
+    tasks = tasks_df(spark, [task_row(UID_A, frequency="Second", frequency_interval=1)])
+    starts = [-0.5, 50_000.25, 86_399]
+    events = spark.createDataFrame([(i, UID_A, "start", at(s), None, None, at(s)) for i, s in enumerate(starts)], EVENT_SCHEMA)
+    missed = {r["scheduled_at"] for r in runs.missed_runs(tasks, events, "2024-01-31", "2024-02-01", 120).collect()}
+    met = {at(s) for s in range(-86_400, 86_400)} - missed
+    assert met == {at(s) for e in starts for s in range(-200, 86_400) if s <= e < s + 120}
+
+
+def test_missed_slots_are_not_shuffled(spark, small_dir):
+    tasks, events = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("tasks", "run_events"))
+    # Stored tables of any size are joined as large ones are.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = runs.missed_runs(tasks, events, "2024-02-01", "2024-02-07")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("Generate explode") < plan.index("Exchange")
