@@ -163,3 +163,10 @@ def test_missed_slots_are_not_shuffled(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_start_delays_list_only_met_slots(spark, small_dir):
+    tasks, events = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("tasks", "run_events"))
+    plan = runs.run_start_delays(tasks, events, "2024-02-01", "2024-02-07")._jdf.queryExecution().executedPlan().toString()
+    listing = next(line for line in plan.splitlines() if "Generate explode" in line)
+    assert "Join" in plan[plan.index(listing):]
