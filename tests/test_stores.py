@@ -163,3 +163,24 @@ def test_folder_outside_mounted_storage_is_refused():
     assert local_path("file:///data/tasks") == local_path("file:/data/tasks") == "/data/tasks"
     with pytest.raises(ValueError, match="not a mounted folder"):
         local_path("hdfs://store/tasks")
+
+
+def test_folder_listing_reads_whole_files_on_the_executors(spark, scratch):
+    folder = os.path.join(scratch, "tasks")
+    os.makedirs(os.path.join(folder, "archive"))
+    texts = {"a.task.json": "{\n\"é\": 1}\n", "b c.task.json": "{}", "empty.task.json": "", "_x.task.json": "{}", ".y.task.json": "{}",
+             "notes.json": "{}", "archive/d.task.json": "{}"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    listed = list_document_files(spark, folder, glob="*.task.json")
+    assert dict(listed.collect()) == {os.path.join(folder, name): texts[name] for name in ("a.task.json", "b c.task.json")}
+    assert not listed.inputFiles()
+
+
+def test_many_documents_are_written_and_read_by_all_tasks(spark, scratch):
+    ids = [f"00000000-0000-0000-0000-{n:012d}" for n in range(300)]
+    tasks = tasks_df(spark, [task_row(uid) for uid in ids]).coalesce(1)
+    write_task_documents(tasks, scratch)
+    assert sorted(os.listdir(scratch)) == [f"{uid}.task.json" for uid in ids]
+    assert list_document_files(spark, scratch).select(F.spark_partition_id()).distinct().count() == 8
