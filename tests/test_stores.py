@@ -184,3 +184,12 @@ def test_many_documents_are_written_and_read_by_all_tasks(spark, scratch):
     write_task_documents(tasks, scratch)
     assert sorted(os.listdir(scratch)) == [f"{uid}.task.json" for uid in ids]
     assert list_document_files(spark, scratch).select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_removed_document_does_not_take_a_written_one_of_its_name_along(spark, scratch):
+    folder, work = os.path.join(scratch, "tasks"), os.path.join(scratch, "work")
+    write_task_documents(tasks_df(spark, [task_row(UID_C)]), folder)
+    os.rename(os.path.join(folder, f"{UID_C}.task.json"), os.path.join(folder, f"{UID_A}.task.json"))
+    source = quality.conform_table_tasks(tasks_df(spark, [task_row(UID_A), task_row(UID_B)])).select(*TASK_COLUMNS)
+    result, _ = stores.sync_into_folder(spark, source, folder, work)
+    assert sorted(r["task_uid"] for r in read_task_folder(spark, result).collect()) == [UID_A, UID_B]
