@@ -124,6 +124,22 @@ def test_neighbours_against_brute_force(spark):
     assert len(got) == 150 and found >= 0.9 * 150
 
 
+def test_scan_compares_all_queries_of_a_list_together():
+    random_ = np.random.default_rng(4)
+    stored, ids = random_.standard_normal((900, 70)) + 5, random_.permutation(900)
+    stored[100:400] = stored[7]
+    stored[400:] += 40 * np.eye(70)[0]
+    rotation = np.linalg.qr(random_.standard_normal((70, 70)))[0]
+    own, near, apart = neighbours.scan(stored[:50], ids[:50], ids, stored, stored @ rotation, stored[:50] @ rotation, 10)
+    assert len(own) == 500
+    for query in range(50):
+        exact = np.sqrt(((stored - stored[query]) ** 2).sum(1))
+        exact[query] = np.inf
+        wanted = np.lexsort((ids, exact))[:10]
+        found = own == ids[query]
+        assert near[found].tolist() == ids[wanted].tolist() and apart[found].tolist() == exact[wanted].tolist()
+
+
 def test_small_distant_clusters_still_give_all_neighbours(spark):
     stored = np.random.default_rng(8).standard_normal((2000, 32))
     stored[:300] += 1000 * np.repeat(np.eye(32)[:30], 10, 0)
