@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from taskledger.operators import catalog, changes, runs
 from taskledger.streaming import reconcile, run_log, trigger_gate
 from taskledger.schema import EXECUTION_COLUMNS, TASK_COLUMNS
@@ -190,3 +192,12 @@ def test_a_batch_of_changes_touches_only_its_own_tasks(spark, scratch):
                                             config.operators, INSTANCE, config.replicas)
     whole = catalog.next_job_catalog(jobs, actions, expected, "opsdb", INSTANCE, T0 + dt.timedelta(hours=4))
     assert _rows(reconcile.current_catalog(spark, config), whole.columns) == _rows(whole, whole.columns)
+
+
+def test_parts_are_written_without_moving_rows_between_tasks(spark, scratch):
+    rows = tasks_df(spark, [task_row(u) for u in (UID_A, UID_B, UID_C)]).repartition(3, "task_uid")
+    config = reconcile.ReconcileConfig(os.path.join(scratch, "store"), rows, rows, rows, "opsdb", INSTANCE, [], parts=1)
+    held = {r["task_uid"]: r["n"] for r in rows.select("task_uid", F.spark_partition_id().alias("n")).collect()}
+    written = reconcile._write_parts(rows, config, "tasks", 0)
+    assert _rows(written, ["task_uid"]) == _rows(rows, ["task_uid"])
+    assert len(set(held.values())) > 1 and len(written.inputFiles()) == len(set(held.values()))
