@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskledger.llm import jobs, language_id, mixing, packing, simhash, suffix_dedup
-from taskledger.llm.staging import staged
+from taskledger.llm.staging import bound_batches, staged
 from taskledger.sources.tables import read_table
 
 # Documents whose most probable language is less probable than this are rejected.
@@ -21,6 +21,7 @@ LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language is uncertain."""
+    bound_batches(spark)
     model = language_id.train_language_model(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
     rows = docs.select(F.struct("*").alias("doc"), language_id.identify_language("text", model).alias("found"))
     known = (F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.score") >= LANGUAGE_SCORE)
@@ -29,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; of rows that share it, one."""
+    bound_batches(spark)
     groups = simhash.near_duplicate_groups(docs, jobs.SIMHASH_WORDS, jobs.SIMHASH_DISTANCE)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     kept = docs.join(first, docs["doc_id"] == first["kept_id"], "left_semi")
@@ -37,6 +39,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each passage of 50 or more words only where it occurs first."""
+    bound_batches(spark)
     kept = suffix_dedup.remove_repeats(docs)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -48,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all tokens in as few training sequences as possible."""
+    bound_batches(spark)
     return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), jobs.SEQUENCE_TOKENS, jobs.END_TOKEN)
 
 

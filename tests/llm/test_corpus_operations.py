@@ -13,7 +13,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from taskledger.llm import html_text, jobs, language_id, language_model, mixing, neighbours, packing, sharding
+import corpus_pipeline
+from taskledger.llm import html_text, jobs, language_id, language_model, mixing, neighbours, packing, sharding, staging
 
 ODD_TEXTS = [None, "", " \t\n", "one", "one", "word " * 3000, "Ünï çødé — “x”", "a  b\nc"]
 
@@ -146,6 +147,17 @@ def test_workers_keep_no_chunks_after_packing(spark):
     assert {r["id"] for r in spark.range(0, 400, 1, 4).mapInArrow(remembered, "id long").collect()} == {0}
 
 
+def test_pipeline_hands_texts_over_in_batches_of_bounded_size(spark):
+    own, setting = spark.newSession(), staging.BATCH_SETTING
+    docs = own.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat('word ', 1000) as text")
+    corpus_pipeline.pack_sequences(own, docs, "")
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    assert max(r["n"] for r in sizes.collect()) < 5 << 20
+    own.conf.set(setting, "1m")
+    corpus_pipeline.pack_sequences(own, docs, "")
+    assert own.conf.get(setting) == "1m"
+
+
 def test_scan_compares_all_queries_of_a_list_together():
     random_ = np.random.default_rng(4)
     stored, ids = random_.standard_normal((900, 70)) + 5, random_.permutation(900)
