@@ -11,5 +11,5 @@ from taskledger.functions.time import (
     boundary_seconds, epoch_micros, hhmmss_int, instant, normalize_time, seconds_of_day,
 )
 from taskledger.functions.json import (
-    has_property, is_json, is_json_object, json_map, lower_keys, property_value,
+    has_property, is_json, is_json_object, json_map, json_objects, lower_keys, property_value,
 )

name_conflicts: parse each task document once

Symptom: comparing 100,000 task documents with the task table used 4,826 task seconds per GB read, almost all of it JVM time.
Evidence: Spark moved the null checks on uid and name below the parsing, where the filter parsed each document again for every property it looked at.
Fix: the parsed document comes from an explode, below which no such check moves, and the properties present are found in one step.
Effect: at 1 GB of input CPU 980 -> 237 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 78 -> 12 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4696 -> 512 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 265 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 822 -> 257 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 69 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -43,6 +43,17 @@ def json_map(c) -> Column:
     return F.when(is_json_object(c), F.from_json(_col(c), "map<string,string>", STRICT_JSON))
 
 
+def json_objects(c) -> Column:
+    """A list of the one JSON object, as ``json_map`` gives it, that is the whole text; null for any other text.
+
+    Text that is a value both in an array and in an object is one value, as in ``is_json_object``.
+    """
+    text = _col(c)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    member = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), "d map<string,string>", STRICT_JSON)
+    return F.when(member["d"].isNotNull(), listed)
+
+
 def lower_keys(doc_map) -> Column:
     """The map's keys lower-cased, in text order: the index for case-blind lookups.
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskledger.functions import has_property, is_guid, json_map, lower_keys, property_value, strip_bom
+from taskledger.functions import is_guid, json_objects, lower_keys, property_value, strip_bom
 from taskledger.schema import DOCUMENT_PROPERTIES, TASK_COLUMNS, TASK_TYPES, WRITTEN_PROPERTIES
 from taskledger.session import is_local, local_path
 
@@ -103,8 +103,9 @@ def parse_task_documents(docs: DataFrame) -> DataFrame:
     lower-cased names of the task properties the document has.  Files that
     are empty, not JSON or not a JSON object give no row.
     """
-    parsed = docs.select("path", json_map(strip_bom(F.col("content"))).alias("doc"))
-    parsed = parsed.where(F.col("doc").isNotNull()).withColumn("_keys", lower_keys("doc"))
+    # Spark moves conditions on computed columns below them and computes them again there, but not below an explode.
+    parsed = (docs.select("path", F.explode(json_objects(strip_bom(F.col("content")))).alias("doc"))
+              .withColumn("_keys", lower_keys("doc")))
     cols = []
     for c in TASK_COLUMNS:
         value = property_value("doc", "_keys", DOCUMENT_PROPERTIES[c])
@@ -112,8 +113,7 @@ def parse_task_documents(docs: DataFrame) -> DataFrame:
         if t.simpleString() != "string":
             value = value.try_cast(t)
         cols.append(value.alias(c))
-    present = F.array_compact(F.array(*[
-        F.when(has_property("_keys", p), F.lit(p.lower())) for p in DOCUMENT_PROPERTIES.values()]))
+    present = F.array_intersect(F.array(*[F.lit(p.lower()) for p in DOCUMENT_PROPERTIES.values()]), "_keys")
     return parsed.select("path", *cols, present.alias("present"))
 
 

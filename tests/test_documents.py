@@ -207,6 +207,23 @@ def test_duplicate_documents_and_name_conflicts(spark):
     assert [(r["path"], r["holder_task_uid"]) for r in got] == [("/f/a.task.json", UID_B)]
 
 
+def test_conditions_on_documents_do_not_parse_them_again(spark):
+    parsed = parse_task_documents(listing(spark, {"/f/a.task.json": json.dumps(full_doc())}))
+    conflicts = quality.name_conflicts(quality.conform_tasks(parsed), tasks_df(spark, [task_row(UID_B, identifier="Nightly-Load")]))
+    assert [(r["task_uid"], r["holder_task_uid"]) for r in conflicts.collect()] == [(UID_A, UID_B)]
+    plan = conflicts._jdf.queryExecution().optimizedPlan().toString()
+    assert all("Generate explode" in line for line in plan.splitlines() if "from_json" in line)
+
+
+def test_odd_documents_give_no_row_and_odd_keys_are_found(spark):
+    # Made-up documents: damaged, empty or missing texts, and keys that are repeated or spelt otherwise.
+    docs = {"/f/0": None, "/f/1": "", "/f/2": "[{}]", "/f/3": "null", "/f/4": '{"TaskUid":"x"} more', "/f/5": "{}",
+            "/f/6": '{"isenabled":true,"TASKUID":"x","Other":1,"taskUid":"y","Identifier":null}'}
+    rows = parse_task_documents(listing(spark, docs)).orderBy("path").collect()
+    assert [(r["path"], r["task_uid"], r["identifier"], r["is_enabled"], r["present"]) for r in rows] == [
+        ("/f/5", None, None, None, []), ("/f/6", "y", None, True, ["taskuid", "identifier", "isenabled"])]
+
+
 def test_change_feed_rejects_counts_replays_once(spark, small_dir):
     feed = spark.read.parquet(f"{small_dir}/task_changes.parquet")
     doubled = feed.unionByName(feed)
