@@ -154,6 +154,16 @@ def test_slots_met_across_midnight_and_chunks(spark):
     assert met == {at(s) for e in starts for s in range(-200, 86_400) if s <= e < s + 120}
 
 
+def test_missed_runs_of_odd_uids(spark):
+    tasks = tasks_df(spark, [task_row(f" {UID_A.upper()} ", frequency="Hour", frequency_interval=12), task_row(frequency="Day") | {"task_uid": None},
+                             task_row(UID_B, frequency="Day"), task_row(UID_B, frequency="Day")])
+    events = spark.createDataFrame([(UID_A, "START ", D), (UID_A, "start", D), (None, "start", D), (UID_B, "finish", D),
+                                    (UID_B, "start", None)], "task_uid string, kind string, event_ts timestamp_ntz")
+    got = runs.missed_runs(tasks, events, "2024-02-01", "2024-02-01").collect()
+    assert sorted(((r["task_uid"] or "", r["scheduled_at"].hour) for r in got)) == sorted(
+        [(f" {UID_A.upper()} ", 12), ("", 0), (UID_B, 0), (UID_B, 0)])
+
+
 def test_missed_slots_are_not_shuffled(spark, small_dir):
     tasks, events = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("tasks", "run_events"))
     # Stored tables of any size are joined as large ones are.
@@ -163,6 +173,8 @@ def test_missed_slots_are_not_shuffled(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.index("Generate explode") < plan.index("Exchange")
+    # The task-days and the starts of each day are shuffled once, the starts also to leave one in each second.
+    assert plan.count("Exchange") == 3
 
 
 def test_start_delays_list_only_met_slots(spark, small_dir):
